@@ -85,7 +85,11 @@ def group_statistics(counts: DataFrame, keys: Sequence[str], price: str = "price
 
 
 def with_dispersion(stats: DataFrame) -> DataFrame:
-    """Round the statistics and add the dispersion ratios, computed from the rounded values."""
+    """Round the statistics and add the dispersion ratios, computed from the rounded values.
+
+    Percentages multiply before dividing, so the quotient is rounded once and
+    a value such as 90.65 rounds half away from zero as its decimal reads.
+    """
     avg = F.round("avg_price", 1)
     sd = F.round("stddev_price", 1)
     median = F.col("median_price")
@@ -96,11 +100,11 @@ def with_dispersion(stats: DataFrame) -> DataFrame:
         "stddev_price": sd,
         "skewness_price": F.round("skewness_price", 2),
         "kurtosis_price": F.round("kurtosis_price", 2),
-        "coef_var": F.round(F.try_divide(sd, avg) * 100, 1),
+        "coef_var": F.round(F.try_divide(sd * 100, avg), 1),
         "iqr": iqr,
         "median_mean_diff": diff,
-        "median_mean_diff_pct": F.round(F.abs(F.try_divide(diff, median)) * 100, 1),
-        "iqr_pct": F.round(F.try_divide(iqr, median) * 100, 1),
+        "median_mean_diff_pct": F.round(F.abs(F.try_divide(diff * 100, median)), 1),
+        "iqr_pct": F.round(F.try_divide(iqr * 100, median), 1),
     })
 
 

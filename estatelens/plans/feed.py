@@ -1,10 +1,4 @@
-"""Monthly change feed: quarantine, merge, per-file summary and restated statistics.
-
-The merge keeps its state in a folder: ``snapshots/<version>`` holds the
-sales table after each run and ``commits/<version>.json`` lists the files it
-applied.  A commit is written only after its snapshot, so a run stopped at
-any point restarts from the last commit and applies no file twice.
-"""
+"""Monthly change feed: quarantine, merge, per-file summary and restated statistics."""
 
 from __future__ import annotations
 
@@ -24,8 +18,8 @@ from estatelens.sources import feed
 from estatelens.sources.tables import SALES_SCHEMA, read_feed_lines, read_sales
 from estatelens.workspace import output_path
 
-COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                              T.StructField("files", T.ArrayType(T.StringType()))])
+COMMIT_SCHEMA = T.StructType([T.StructField("files", T.ArrayType(T.StringType())),
+                              T.StructField("version", T.LongType())])
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,65 +32,87 @@ def monthly_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class FeedState:
-    """Versioned sales snapshots and the log of applied files in one folder."""
+    """The applied change operations of a sales table, stored per version in one folder.
+
+    ``ops/version=N`` holds the valid records of the files applied by version
+    N, ``quarantine/version=N`` their invalid lines and ``commits/version=N``
+    the list of all files applied up to N.  A commit is written last, so a
+    stopped run restarts from the last commit, and rewriting version N from
+    the same input gives the same state.  The current table is merged on
+    read: each id takes its latest operation, so a new version costs only
+    its own lines, never a rewrite of the whole table.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _commits(self) -> list[tuple[int, list[str]]]:
+    def commits(self) -> dict[int, set[str]]:
         path = f"{self.root}/commits"
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(path).collect()
         except Exception as err:  # a missing folder means nothing was committed yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
+                return {}
             raise
-        return sorted((r.version, list(r.files)) for r in rows)
+        return {r.version: set(r.files) for r in rows}
 
     def latest(self) -> tuple[int, set[str]]:
-        commits = self._commits()
+        commits = self.commits()
         if not commits:
             return 0, set()
-        return commits[-1][0], set(commits[-1][1])
+        version = max(commits)
+        return version, commits[version]
 
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshots/{version}"
-
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(SALES_SCHEMA).parquet(self.snapshot_path(version))
+    def write_version(self, version: int, parsed: DataFrame, applied_before: set[str]) -> set[str]:
+        """Store the operations and quarantine of ``parsed`` as ``version``, then commit it."""
+        files = {r.file_name for r in parsed.select("file_name").distinct().collect()}
+        feed.records(feed.valid(parsed)).write.mode("overwrite").parquet(f"{self.root}/ops/version={version}")
+        feed.quarantine(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/version={version}")
+        self.commit(version, applied_before | files)
+        return files
 
     def commit(self, version: int, files: set[str]) -> None:
-        record = json.dumps({"version": version, "files": sorted(files)})
+        record = json.dumps({"files": sorted(files)})
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode(
-            "overwrite").text(f"{self.root}/commits/{version}.json")
+            "overwrite").text(f"{self.root}/commits/version={version}")
+
+    def operations(self, version: int) -> DataFrame:
+        ops = self.spark.read.parquet(f"{self.root}/ops")
+        return ops.where(F.col("version") <= version).drop("version")
+
+    def quarantine(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/quarantine").drop("version")
+
+    def current(self, base: DataFrame, version: int | None = None) -> DataFrame:
+        """The sales table at ``version`` (default: the last commit)."""
+        if version is None:
+            version, _ = self.latest()
+        table = one_row_per_id(base)
+        return apply_operations(table, self.operations(version)) if version else table.select(*SALES_NAMES)
 
 
 def apply_feed(spark: SparkSession, base: DataFrame, parsed: DataFrame, state_dir: str) -> DataFrame:
-    """Apply every not-yet-applied file of ``parsed`` on top of the last committed snapshot.
+    """Apply every not-yet-applied file of ``parsed`` and return the current sales table.
 
-    ``base`` is the starting sales table, used when nothing has been
-    committed.  Invalid lines go to ``quarantine/`` beside the snapshots.
+    ``base`` is the sales table before any monthly file.
     """
     state = FeedState(spark, state_dir)
     version, applied = state.latest()
     pending = parsed.where(~F.col("file_name").isin(*applied)) if applied else parsed
-    files = {r.file_name for r in pending.select("file_name").distinct().collect()}
-    if version and not files:
-        return state.read(version)
-    current = state.read(version) if version else one_row_per_id(base)
-    ops = feed.records(feed.valid(pending))
-    merged = apply_operations(current, ops)
-    nxt = version + 1
-    merged.write.mode("overwrite").parquet(state.snapshot_path(nxt))
-    feed.quarantine(pending).write.mode("append").parquet(f"{state_dir}/quarantine")
-    state.commit(nxt, applied | files)
-    return state.read(nxt)
+    if pending.limit(1).count():
+        state.write_version(version + 1, pending, applied)
+    return state.current(base)
 
 
 def apply_monthly_changes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The current sales table after applying the monthly files in month order."""
+    """The current sales table after applying the monthly files in month order.
+
+    The merged table is written beside the stored operations and read back.
+    """
     state_dir = state_dir or output_path(spark, "apply_monthly_changes")
-    return apply_feed(spark, read_sales(spark, data_dir), parsed_lines(spark, data_dir), state_dir)
+    merged = apply_feed(spark, read_sales(spark, data_dir), parsed_lines(spark, data_dir), state_dir)
+    merged.write.mode("overwrite").parquet(f"{state_dir}/sales")
+    return spark.read.schema(SALES_SCHEMA).parquet(f"{state_dir}/sales")
 
 
 def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:

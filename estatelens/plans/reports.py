@@ -21,8 +21,12 @@ REPORT_COLUMNS = (
 )
 HISTORY_COLUMNS = ("postcode_district", "zone", "property_type", "year", "year_start",
                    "num_transactions", "avg_price", "median_price")
-REPORT_ORDER = (F.col("growth_5y_pct").desc_nulls_last(), F.col("postcode_district").asc_nulls_last(),
-                F.col("year").desc_nulls_last())
+
+
+def report_order():
+    """Growth descending, district ascending, year descending."""
+    return (F.col("growth_5y_pct").desc_nulls_last(), F.col("postcode_district").asc_nulls_last(),
+            F.col("year").desc_nulls_last())
 
 
 def thin_rows(stats: DataFrame, screen: ThinScreen) -> DataFrame:
@@ -85,12 +89,12 @@ def growth_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     trends.write_trends(trends.trends_from_sales(enriched), f"{out}/trends")
     district = trends.read_trends(spark, f"{out}/trends", "district")
     report = report_from_trends(district, screen, anchor_year)
-    report.orderBy(*REPORT_ORDER).coalesce(1).write.mode("overwrite").option("header", True).csv(
+    report.orderBy(*report_order()).coalesce(1).write.mode("overwrite").option("header", True).csv(
         f"{out}/growth_report")
     stored = (spark.read.schema(report.schema).option("header", True).csv(f"{out}/growth_report"))
     history_from_report(stored).write.mode("overwrite").parquet(f"{out}/district_price_history")
     type_mix(enriched, anchor_year).write.mode("overwrite").parquet(f"{out}/property_type_mix")
-    return stored.orderBy(*REPORT_ORDER)
+    return stored.orderBy(*report_order())
 
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +158,33 @@ def top_growth_districts(spark: SparkSession, data_dir: str, k: int = 10,
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "postcode_district", "zone",
                          F.col("roll_median_pct_5_year").alias("growth_5y_pct"), "median_price")
+
+
+def _stats_sql():
+    return trends.PRICE_STATS_EXACT_SQL
+
+
+# DuckDB SQL stating what the screens and the type mix return, over views named after the tables.
+THIN_DISTRICTS_SQL = f"""
+SELECT postcode_district, count(*) AS thin_years, min(num_transactions) AS min_transactions
+FROM ({_stats_sql()}) WHERE property_type = 'F' AND year >= 2018 AND num_transactions <= 60
+GROUP BY postcode_district"""
+
+ANCHOR_GROWTH_SQL = f"""
+SELECT postcode_district, zone, property_type, roll_median_pct_5_year AS growth_5y_pct,
+  roll_median_pct_2_year AS growth_2y_pct, median_price, num_transactions
+FROM ({_stats_sql()}) WHERE year = 2023"""
+
+
+def _type_mix_sql() -> str:
+    from estatelens.plans.sales import enriched_sales_sql
+    labels = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in PROPERTY_TYPE_LABELS.items())
+    return f"""
+SELECT postcode_district, property_type, count(*) AS num_transactions FROM (
+  SELECT postcode_district, CASE property_type {labels} END AS property_type
+  FROM ({enriched_sales_sql()}) WHERE postcode IS NOT NULL AND year = 2023)
+WHERE property_type IS NOT NULL AND postcode_district IS NOT NULL
+GROUP BY ALL"""
+
+
+PROPERTY_TYPE_MIX_SQL = _type_mix_sql()

@@ -63,3 +63,33 @@ def split_postcode_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = postcode_parts(F.col("postcode"), keep_punctuation=True)
     return sales.select("transaction_id", "postcode", parts.alias("_p")).select(
         "transaction_id", "postcode", "_p.*")
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v + "'" for v in values)
+
+
+def enriched_sales_sql(source: str = "price_paid") -> str:
+    """DuckDB SQL for the enriched sales (postcode parts, zone, year) over a ``price_paid`` view."""
+    from estatelens import config as C
+    from estatelens.functions.postcodes import central_london_districts
+
+    return f"""
+SELECT *,
+  CASE WHEN postcode_area IN ({_sql_list(C.CENTRAL_LONDON_AREAS)})
+         OR postcode_district IN ({_sql_list(central_london_districts())}) THEN 'Central London'
+       WHEN postcode_area IN ({_sql_list(C.GREATER_LONDON_AREAS)}) THEN 'Greater London'
+       ELSE 'Outside London' END AS zone
+FROM (
+  SELECT *,
+    CASE WHEN _blank THEN 'Unknown' ELSE regexp_replace(_tok[1], '[^A-Za-z]', '', 'g') END AS postcode_area,
+    CASE WHEN _blank THEN 'Unknown' ELSE regexp_replace(_tok[1], '[^A-Za-z0-9]', '', 'g') END AS postcode_district,
+    CASE WHEN _blank OR len(_tok) < 2 OR _tok[2] = '' THEN 'Unknown'
+         ELSE regexp_replace(_tok[1], '[^A-Za-z0-9]', '', 'g') || '-' || substr(_tok[2], 1, 1) END AS postcode_sector,
+    CASE WHEN regexp_full_match(date_transfer, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')
+         THEN CAST(year(try_strptime(date_transfer, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d'])) AS INTEGER)
+         END AS year
+  FROM (SELECT *, postcode IS NULL OR regexp_replace(postcode, '^\\s+|\\s+$', '', 'g') = '' AS _blank,
+               string_split_regex(regexp_replace(postcode, '^\\s+|\\s+$', '', 'g'), '\\s+') AS _tok
+        FROM {source})
+)"""

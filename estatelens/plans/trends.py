@@ -127,3 +127,60 @@ def trend_segment(spark: SparkSession, data_dir: str, property_type: str = "F",
             & ~F.col("zone").eqNullSafe(excluded_zone))
     return stats.where(keep).select(*DISTRICT_KEYS, "num_transactions", "avg_price", "median_price",
                                     "roll_median_pct_5_year")
+
+
+def _round_sql(expr: str, places: int) -> str:
+    # round half away from zero on the shortest decimal text of the double
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 12)), {places}) AS DOUBLE)"
+
+
+def price_stats_sql(keys=DISTRICT_KEYS) -> str:
+    """DuckDB SQL for exact price statistics per ``keys`` (brute force: every sale ranked in its group)."""
+    from estatelens.plans.sales import enriched_sales_sql
+
+    k = ", ".join(keys)
+    series = ", ".join(c for c in keys if c != "year")
+    r = _round_sql
+    quant = ",\n    ".join(f"min(CASE WHEN rn * 100 >= n * {pct} THEN price END) AS {name}"
+                            for name, pct in (("p25_price", 25), ("median_price", 50), ("p75_price", 75),
+                                              ("p90_price", 90), ("p95_price", 95)))
+    return f"""
+WITH e AS ({enriched_sales_sql()}),
+s AS (SELECT * FROM e WHERE postcode IS NOT NULL),
+rk AS (SELECT {k}, price,
+         row_number() OVER (PARTITION BY {k} ORDER BY price) AS rn,
+         count(*) OVER (PARTITION BY {k}) AS n,
+         avg(price) OVER (PARTITION BY {k}) AS mu
+       FROM s),
+g AS (SELECT {k}, count(*) AS num_transactions, avg(price) AS a, stddev_samp(price) AS sd,
+    {quant},
+    CASE WHEN sum((price - mu) ^ 2) > 0 THEN sqrt(count(*)) * sum((price - mu) ^ 3) / sum((price - mu) ^ 2) ^ 1.5 END AS sk,
+    CASE WHEN sum((price - mu) ^ 2) > 0 THEN count(*) * sum((price - mu) ^ 4) / (sum((price - mu) ^ 2) ^ 2) - 3 END AS ku
+  FROM rk GROUP BY ALL),
+d AS (SELECT *, {r('a', 1)} AS avg_price, {r('sd', 1)} AS stddev_price,
+    {r('sk', 2)} AS skewness_price, {r('ku', 2)} AS kurtosis_price FROM g),
+q AS (SELECT *, {r('stddev_price * 100 / nullif(avg_price, 0)', 1)} AS coef_var,
+    p75_price - p25_price AS iqr,
+    {r('median_price - avg_price', 1)} AS median_mean_diff FROM d),
+q2 AS (SELECT *, {r('abs(median_mean_diff * 100 / nullif(median_price, 0))', 1)} AS median_mean_diff_pct,
+    {r('iqr * 100.0 / nullif(median_price, 0)', 1)} AS iqr_pct,
+    lag(median_price) OVER (PARTITION BY {series} ORDER BY year NULLS FIRST) AS lag_median_price FROM q),
+q3 AS (SELECT *, (median_price - lag_median_price) * 100.0 / nullif(lag_median_price, 0) AS ch FROM q2),
+q4 AS (SELECT *, {r('ch', 1)} AS median_pct_change_1_year,
+    {r(f'avg(ch) OVER (PARTITION BY {series} ORDER BY year NULLS FIRST ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)', 1)} AS roll_median_pct_2_year,
+    {r(f'avg(ch) OVER (PARTITION BY {series} ORDER BY year NULLS FIRST ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)', 1)} AS roll_median_pct_5_year
+  FROM q3)
+SELECT {", ".join(c if c != "year" else "coalesce(year, 0) AS year" for c in keys)},
+  num_transactions, coalesce(avg_price, 0) AS avg_price, coalesce(stddev_price, 0) AS stddev_price,
+  coalesce(p25_price, 0) AS p25_price, coalesce(median_price, 0) AS median_price, coalesce(p75_price, 0) AS p75_price,
+  coalesce(p90_price, 0) AS p90_price, coalesce(p95_price, 0) AS p95_price,
+  coalesce(skewness_price, 0) AS skewness_price, coalesce(kurtosis_price, 0) AS kurtosis_price,
+  coalesce(coef_var, 0) AS coef_var, coalesce(iqr, 0) AS iqr, coalesce(median_mean_diff, 0) AS median_mean_diff,
+  coalesce(median_mean_diff_pct, 0) AS median_mean_diff_pct, coalesce(iqr_pct, 0) AS iqr_pct,
+  coalesce(lag_median_price, 0) AS lag_median_price, coalesce(median_pct_change_1_year, 0) AS median_pct_change_1_year,
+  coalesce(roll_median_pct_2_year, 0) AS roll_median_pct_2_year, coalesce(roll_median_pct_5_year, 0) AS roll_median_pct_5_year
+FROM q4"""
+
+
+PRICE_STATS_EXACT_SQL = price_stats_sql(DISTRICT_KEYS)
+ZONE_PRICE_TRENDS_SQL = price_stats_sql(ZONE_KEYS)
