@@ -16,12 +16,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from estatelens.geometry import planar, projection, wkb
 
-BOUNDS_TYPE = "xmin double, ymin double, xmax double, ymax double"
-DEFECT_TYPE = "reason string, x double, y double"
+BOUNDS_TYPE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("xmin", "ymin", "xmax", "ymax")])
+DEFECT_TYPE = T.StructType([T.StructField("reason", T.StringType()), T.StructField("x", T.DoubleType()),
+                            T.StructField("y", T.DoubleType())])
 
 
 @pandas_udf(BOUNDS_TYPE)
@@ -30,7 +32,7 @@ def geometry_bounds(geom: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["xmin", "ymin", "xmax", "ymax"])
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def geometry_area(geom: pd.Series) -> pd.Series:
     """Region area in the layer's units squared (even-odd per polygon, parts united)."""
     return pd.Series([planar.area(wkb.read(g)[1]) if g is not None else None for g in geom], dtype="float64")
@@ -46,7 +48,7 @@ def geometry_defect(geom: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["reason", "x", "y"])
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def repaired_geometry(geom: pd.Series) -> pd.Series:
     """Valid geometries unchanged; invalid ones rebuilt from the simple loops of their rings."""
     out = []
@@ -60,7 +62,7 @@ def repaired_geometry(geom: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="object")
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def grid_to_wgs84_geometry(geom: pd.Series) -> pd.Series:
     """Every vertex moved from British National Grid metres to WGS84 longitude and latitude."""
     out = []
@@ -73,7 +75,7 @@ def grid_to_wgs84_geometry(geom: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="object")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def geojson_geometry(geom: pd.Series) -> pd.Series:
     """GeoJSON Polygon or MultiPolygon text of a WKB geometry, rings and order kept."""
     out = []
@@ -90,7 +92,7 @@ def geojson_geometry(geom: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="object")
 
 
-@pandas_udf("boolean")
+@pandas_udf(T.BooleanType())
 def geometry_within(inner: pd.Series, outer: pd.Series) -> pd.Series:
     """True when the inner region lies wholly in the outer region (boundary contact allowed)."""
     return pd.Series([planar.within(wkb.read(a)[1], wkb.read(b)[1]) for a, b in zip(inner, outer)],
@@ -100,7 +102,7 @@ def geometry_within(inner: pd.Series, outer: pd.Series) -> pd.Series:
 def require_srid(srid: Column, expected: int, geometry: Column) -> Column:
     """The geometry, or a job failure naming the unexpected srid."""
     message = F.concat(F.lit(f"geometry srid must be {expected}, found "), F.coalesce(srid.cast("string"), F.lit("null")))
-    return F.when(srid.eqNullSafe(F.lit(expected)), geometry).otherwise(F.raise_error(message).cast("binary"))
+    return F.when(srid.eqNullSafe(F.lit(expected)), geometry).otherwise(F.raise_error(message).cast(T.BinaryType()))
 
 
 def with_bounds(df: DataFrame, geometry: str = "geometry", prefix: str = "") -> DataFrame:
