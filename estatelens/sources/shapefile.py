@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from estatelens.geometry import planar, wkb
+from estatelens.workspace import ship_package
 
 HEADER_BYTES = 100
 SHAPE_POLYGON = 5
@@ -158,6 +159,7 @@ class ShapefileDataSource(DataSource):
 
 def read_shapefiles(spark, path: str, records_per_partition: int = 10000):
     """Polygon layers of every shapefile set at ``path`` as one DataFrame."""
+    ship_package(spark)
     spark.dataSource.register(ShapefileDataSource)
     return (spark.read.format("shapefile").option("path", path)
             .option("recordsPerPartition", records_per_partition).load())

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from estatelens.workspace import ship_package
+
 
 S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BinaryType()
 
@@ -74,6 +76,7 @@ def check_columns(actual: T.StructType, expected: T.StructType, required=None) -
 def read_checked(spark: SparkSession, path: str, schema: T.StructType, required=None,
                  fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema`` after checking the stored schema (a metadata-only step)."""
+    ship_package(spark)
     stored = spark.read.format(fmt).load(path).schema
     check_columns(stored, schema, required)
     present = {f.name for f in stored.fields}
