@@ -10,23 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?$"
 
 
 def parse_sale_date(text: Column) -> Column:
-    """The timestamp (without time zone) of a valid date text, else null."""
-    def part(i):
-        return F.regexp_extract(text, _DATE_TEXT, i)
-
-    has_time = part(4) != F.lit("")
-    has_sec = part(6) != F.lit("")
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_sec, part(6).cast("int")).otherwise(F.lit(0))
+    """The timestamp (without time zone) of a valid date text, else null.
+
+    One pattern test fixes every field's position, so the fields are plain
+    substrings; an impossible day, month or time gives null.
+    """
+    def field(pos, length):
+        return F.substring(text, pos, length).cast("int")
+
+    n = F.length(text)
+    hour = F.when(n >= 16, field(12, 2)).otherwise(F.lit(0))
+    minute = F.when(n >= 16, field(15, 2)).otherwise(F.lit(0))
+    second = F.when(n == 19, field(18, 2)).otherwise(F.lit(0))
     time_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, second.cast("decimal(16,6)")
-    )
+    ts = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), hour, minute,
+                                  second.cast("decimal(16,6)"))
     return F.when(text.rlike(_DATE_TEXT) & time_ok, ts)
 
 

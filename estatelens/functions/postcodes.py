@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from estatelens import config as C
 
-_WS_RUN = r"(?U)\s+"
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White space separating postcode parts: ASCII white space and the no-break space.
+WHITESPACE = " \t\n\r\f\u000b\u00a0"
+_WS_RUN = "[" + WHITESPACE + "]+"
 
 
 def _tokens(postcode: Column):
-    trimmed = F.regexp_replace(postcode, _EDGE_WS, "")
+    trimmed = F.btrim(postcode, F.lit(WHITESPACE))
     tokens = F.split(trimmed, _WS_RUN)
     blank = postcode.isNull() | (trimmed == F.lit(""))
     return blank, F.get(tokens, 0), F.get(tokens, 1)
