@@ -184,3 +184,28 @@ FROM q4"""
 
 PRICE_STATS_EXACT_SQL = price_stats_sql(DISTRICT_KEYS)
 ZONE_PRICE_TRENDS_SQL = price_stats_sql(ZONE_KEYS)
+
+
+def _trend_level_counts_sql() -> str:
+    from estatelens.plans.sales import enriched_sales_sql
+    grouped = ("postcode_area, zone, property_type, year",
+               "postcode_area, postcode_district, zone, property_type, year",
+               "postcode_area, postcode_district, postcode_sector, zone, property_type, year")
+    parts = [f"SELECT '{lvl}' AS level, count(*) AS num_groups, CAST(sum(n) AS BIGINT) AS num_sales FROM "
+             f"(SELECT {g}, count(*) AS n FROM s GROUP BY ALL)"
+             for lvl, g in zip(("area", "district", "sector"), grouped)]
+    return f"WITH s AS (SELECT * FROM ({enriched_sales_sql()}) WHERE postcode IS NOT NULL)\n" + \
+        "\nUNION ALL\n".join(parts)
+
+
+TREND_LEVEL_COUNTS_SQL = _trend_level_counts_sql()
+
+GOOD_SAMPLE_GROUPS_SQL = f"""
+SELECT postcode_district, zone, property_type, year, num_transactions, coef_var, median_mean_diff_pct, iqr_pct
+FROM ({PRICE_STATS_EXACT_SQL})
+WHERE num_transactions >= 30 AND coef_var <= 50 AND median_mean_diff_pct <= 30 AND iqr_pct <= 25"""
+
+TREND_SEGMENT_SQL = f"""
+SELECT postcode_district, zone, property_type, year, num_transactions, avg_price, median_price, roll_median_pct_5_year
+FROM ({PRICE_STATS_EXACT_SQL})
+WHERE property_type = 'F' AND year BETWEEN 2018 AND 2023 AND zone IS DISTINCT FROM 'Outside London'"""
