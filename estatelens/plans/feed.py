@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,36 +116,47 @@ def apply_monthly_changes(spark: SparkSession, data_dir: str, state_dir: str | N
 
 
 def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: lines, adds, changes, deletes, rejects, re-sent lines and late registrations."""
-    p = parsed_lines(spark, data_dir)
-    text = F.trim(F.col("line"))
-    first_month = F.min("month").over(Window.partitionBy(text))
-    p = p.withColumn("_first", first_month)
+    """Per file: lines, adds, changes, deletes, rejects, re-sent lines and late registrations.
+
+    The first month of each trimmed text is an aggregate (combined map-side,
+    so thousands of blank lines cost one row each per task) joined back to
+    the valid lines only.
+    """
+    p = parsed_lines(spark, data_dir).withColumn("_text", F.trim(F.col("line")))
+    first = p.groupBy("_text").agg(F.min("month").alias("_first"))
     ok = F.col("reason").isNull()
     status = F.get("fields", feed.FEED_FIELD_COUNT - 1)
-    sale_date = parse_sale_date(F.get("fields", 2))
     month_start = F.to_date(F.concat(F.col("month"), F.lit("-01")))
-    late = ok & (status == "A") & (F.datediff(month_start, F.to_date(sale_date)) > 365)
-    return p.groupBy("file_name").agg(
+    late = ok & (status == "A") & (F.datediff(month_start, F.to_date(parse_sale_date(F.get("fields", 2)))) > 365)
+    flagged = p.withColumns({"_late": F.coalesce(late, F.lit(False)), "_status": status})
+    valid = flagged.where(ok).join(first, "_text", "left").withColumn("_resent", F.col("_first") < F.col("month"))
+    invalid = flagged.where(~ok).withColumn("_resent", F.lit(False))
+    rows = valid.drop("_first").unionByName(invalid)
+    is_ok = F.col("reason").isNull()
+    return rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(ok & (status == "A")).alias("added"),
-        F.count_if(ok & (status == "C")).alias("changed"),
-        F.count_if(ok & (status == "D")).alias("deleted"),
-        F.count_if(~ok).alias("rejected"),
-        F.count_if(ok & (F.col("_first") < F.col("month"))).alias("resent"),
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late_added"),
+        F.count_if(is_ok & (F.col("_status") == "A")).alias("added"),
+        F.count_if(is_ok & (F.col("_status") == "C")).alias("changed"),
+        F.count_if(is_ok & (F.col("_status") == "D")).alias("deleted"),
+        F.count_if(~is_ok).alias("rejected"),
+        F.count_if(F.col("_resent")).alias("resent"),
+        F.count_if(F.col("_late")).alias("late_added"),
     )
 
 
 def new_sales_per_month(parsed: DataFrame) -> DataFrame:
-    """Valid add lines per file month and district, a line re-sent later counted in its first file."""
+    """Valid add lines per file month and district, a line re-sent later counted in its first file.
+
+    The first occurrence of each text is the least (month, line_no) struct,
+    an aggregate combined map-side, so a much re-sent line stays cheap.
+    """
     adds = feed.valid(parsed).where(F.get("fields", feed.FEED_FIELD_COUNT - 1) == "A")
-    adds = adds.withColumn("_text", F.trim("line"))
-    first = Window.partitionBy("_text").orderBy("month", "line_no")
-    adds = adds.withColumn("_k", F.row_number().over(first)).where(F.col("_k") == 1)
     district = postcode_parts(F.get("fields", 3)).getField("postcode_district")
-    return adds.groupBy("month", district.alias("postcode_district")).agg(
-        F.count(F.lit(1)).alias("num_added"), F.sum(F.get("fields", 1).cast("bigint")).alias("total_price"))
+    first = adds.groupBy(F.trim("line").alias("_text")).agg(F.min(F.struct(
+        "month", "line_no", district.alias("postcode_district"),
+        F.get("fields", 1).cast("bigint").alias("price"))).alias("_f"))
+    return first.groupBy(F.col("_f.month").alias("month"), F.col("_f.postcode_district").alias("postcode_district")).agg(
+        F.count(F.lit(1)).alias("num_added"), F.sum("_f.price").alias("total_price"))
 
 
 def new_sales_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
