@@ -34,7 +34,7 @@ from estatelens.llm import wordcodes
 END = "\n"  # stands for the end-of-word marker; no word of the byte alphabet holds it
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 TRIE_WORDS = 50_000
 DECODED_ROWS = 1_000
 

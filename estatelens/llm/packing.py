@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from estatelens.llm import wordcodes
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 RANK_BUCKETS = 64
 # The split pattern that byte-level vocabularies of this kind are made for.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

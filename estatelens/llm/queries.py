@@ -11,13 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import bpe, packing
+from estatelens.llm import bpe, fingerprints, language, packing, personal, quality, topk, toxicity
 from estatelens.llm.storage import stored
 from estatelens.sources.tables import table_path
 from estatelens.workspace import ship_package
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+TEXTS_PER_BATCH = 2000
 
 
 def vocabulary_path(name: str) -> str:
@@ -26,6 +27,8 @@ def vocabulary_path(name: str) -> str:
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     ship_package(spark)
+    # texts are long: with the default of 10,000 rows a batch would take much of a Python worker's memory
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return spark.read.parquet(table_path(data_dir, table)).select(*columns)
 
 
@@ -53,7 +56,81 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored(
         docs.select("doc_id", pieces.alias("pieces"))
         .select("doc_id", F.expr("length(pieces[0]) div 4").alias("first_length"),
-                F.posexplode("pieces").alias("piece", "ids"))
+                F.posexplode_outer("pieces").alias("piece", "ids"))  # never empty; a plain explode runs the UDF twice
         .select("doc_id", "piece", start.alias("start"), length.alias("length"), F.crc32("ids").alias("ids_crc32")),
         "packed_documents")
     return packing.pack(table, ["doc_id", "piece", "ids_crc32"], SEQUENCE_TOKENS)
+
+
+def held_out(doc_id: Column) -> Column:
+    """The third of the documents that models never learn labels from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def known_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    return (read(spark, data_dir, "labels", F.col("doc_id").alias("key"), F.col(label).alias("label"))
+            .where(~held_out(F.col("key"))))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, its cosine to the nearest centroid, and whether that is near enough."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text", "lang")
+    model = language.fit(docs.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("key"), "text", "lang"))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.predict(F.col("text")).alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document and the label it implies."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    model = quality.fit(docs.select(F.col("doc_id").alias("key"), "text"), known_labels(spark, data_dir, "quality"))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.probability(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document and whether it is high enough to act on."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    model = toxicity.fit(docs.select(F.col("doc_id").alias("key"), "text"), known_labels(spark, data_dir, "toxic"),
+                         lambda df: stored(df, "toxicity"))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.probability(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, by integer inner product."""
+    rows = topk.usable(read(spark, data_dir, "embeddings", "vec_id", "embedding"), "embedding").select(
+        F.col("vec_id").alias("id"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return topk.search(rows.where(F.col("id") % 50 == 0), rows, 5, lambda df: stored(df, "nearest_vectors"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document's are.
+
+    The edited copy has its last third replaced by the beginning of the next
+    document in descending order of doc_id.
+    """
+    docs = read(spark, data_dir, "documents", "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    printed = fingerprints.with_fingerprint(docs, "text", "fingerprint")
+    both = fingerprints.with_next(printed, "doc_id", ["text", "fingerprint_hashes"])
+    size = F.length("text")
+    third = F.floor(size / 3).cast("int")
+    edited = both.withColumn("n_chars", size.cast("long")).withColumn("edited", F.concat(
+        F.substring(F.col("text"), F.lit(1), size - third), F.substring(F.col("next_text"), F.lit(1), third)))
+    return fingerprints.with_fingerprint(edited, "edited", "edited_fingerprint").select(
+        "doc_id", "n_chars", sha256(F.col("edited")).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        fingerprints.likeness("fingerprint_hashes", "edited_fingerprint_hashes").alias("near_edited"),
+        fingerprints.likeness("fingerprint_hashes", "next_fingerprint_hashes").alias("near_next"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts per kind, all spans, and a digest of the strict kinds' spans."""
+    found = read(spark, data_dir, "documents", "doc_id", "text").select(
+        "doc_id", personal.spans(F.col("text")).alias("found"))
+    listed = lambda rows: F.array_join(F.transform(rows, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    strict = F.filter("found", lambda s: s["kind"].isin(*personal.BASE))
+    return found.select(
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in personal.BASE],
+        sha256(listed(strict)).alias("base_sha256"), listed(F.col("found")).alias("spans"))
