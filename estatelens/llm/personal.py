@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
@@ -73,6 +73,7 @@ KINDS = (
          "phone|call|mobile|tel", 0.3),
 )
 BASE = ("email", "ip", "card", "phone")
+MASKED_FIRST = ("email", "iban", "phone", "card", "ip", "local_phone")
 
 
 def _score(kind: Kind, match: Column, before: Column) -> Column:
@@ -115,3 +116,10 @@ def masked(text: Column, kind: Kind) -> Column:
     parts = F.zip_with(between, matches, lambda b, m: F.concat(b, F.when(m.isNull(), "").when(
         _score(kind, m, b) >= THRESHOLD, f"[{kind.name}]").otherwise(m)))
     return F.when(kind.hint(text), F.array_join(parts, "")).otherwise(text)
+
+
+def masked_all(df: DataFrame, text: str) -> DataFrame:
+    """Mask all kinds in the text column, long spans first, as a phone number can hold what looks like an address."""
+    for kind in sorted(KINDS, key=lambda k: MASKED_FIRST.index(k.name)):
+        df = df.withColumn(text, masked(F.col(text), kind))
+    return df

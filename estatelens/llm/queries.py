@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import bpe, fingerprints, language, packing, personal, quality, topk, toxicity
+from estatelens.llm import bpe, chat, fingerprints, language, neardup, packing, personal, quality, topk, toxicity
 from estatelens.llm.storage import stored
 from estatelens.sources.tables import table_path
 from estatelens.workspace import ship_package
@@ -25,10 +25,15 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+def prepare(spark: SparkSession) -> None:
+    """Make the session fit for Python functions over whole texts."""
     ship_package(spark)
     # texts are long: with the default of 10,000 rows a batch would take much of a Python worker's memory
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
+def read(spark: SparkSession, data_dir: str, table: str, *columns: str | Column) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, table)).select(*columns)
 
 
@@ -49,7 +54,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of 1,024: one row per piece with its place."""
-    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    return packed(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The tokens of documents (doc_id, text), each closed by the end token, as pieces with their place in a sequence."""
     pieces = packing.token_pieces(F.col("text"), vocabulary_path("byte_bpe_50k.json"), END_TOKEN, SEQUENCE_TOKENS)
     length = F.expr("length(ids) div 4")
     start = F.expr(f"if(piece = 0, 0, first_length + (piece - 1L) * {SEQUENCE_TOKENS})")
@@ -134,3 +143,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[number(kind).alias(f"n_{kind}") for kind in personal.BASE],
         sha256(listed(strict)).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document; the one with the smallest doc_id is kept."""
+    docs = read(spark, data_dir, "documents", F.col("doc_id").alias("id"), "text")
+    found = neardup.near_duplicates(docs, lambda df: stored(df, "near_duplicates"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted for training in windows of 2,048 tokens, and digests of what reads back from them."""
+    prepare(conversations.sparkSession)
+    formatted = chat.windows(conversations, vocabulary_path("byte_bpe_50k.json"), 2048, 2)
+    back = chat.read_back(formatted).select(
+        "conv_id", "window", "size", F.size("turns").alias("n"), F.array_join("learned", "").alias("learned"),
+        F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"))
+    whole = back.groupBy("conv_id").agg(
+        F.sum("n").alias("n_turns"), F.sum("size").alias("formatted_chars"),
+        F.array_sort(F.collect_list(F.struct("window", "turns", "learned"))).alias("parts"))
+    joined = lambda name: F.array_join(F.transform("parts", lambda p: p[name]), "")
+    return whole.select("conv_id", "n_turns", sha256(joined("turns")).alias("turns_sha256"),
+                        F.length(joined("learned")).cast("long").alias("loss_chars"),
+                        sha256(joined("learned")).alias("loss_sha256"), "formatted_chars")
