@@ -9,27 +9,30 @@ miss all keys about once in a million.  Every link is confirmed on the full
 shingle sets.
 
 Large groups of copies never turn into all their pairs.  Documents with equal
-sets count once.  The rest of a key is first compared with one member only;
-after that just those pairs are left that are not connected yet.
+sets count once.  The rest are first compared with the closest of one member
+per key, which connects nearly all; after that just those pairs are left that
+are not connected yet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm import wordcodes
 
 SHINGLE = 5
 CHUNKS, CHUNK, ERRORS = 10, 4, 1
-BITS = 128  # one bit each of so many minima, to rule out pairs that only share a passage
-FAR = 38  # bits; pairs at the likeness limit differ in 16, with a deviation of 3.7
+BITS = 256  # one bit each of so many minima, to rule out pairs that only share a passage
+FAR = 59  # bits; pairs at the likeness limit differ in 32, with a deviation of 5.3
+TRIED = 6  # members of its keys that a document is compared with first
 PERCENT = 75
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = np.random.default_rng(5).integers(1, 2 ** 63, BITS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -157,20 +160,29 @@ def near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     same = ["size", "digest", "check"]
     groups = store(sketches.where("size > 0").groupBy(*same).agg(
         F.min("id").alias("first"), F.first("bits").alias("bits"), F.first("keys").alias("keys")))
+    words = [f"bits{i}" for i in range(BITS // 64)]
     listed = groups.select(F.explode("keys").alias("key"), F.col("first").alias("id"), "size",
-                           F.col("bits")[0].alias("x"), F.col("bits")[1].alias("y"))
-    heads = (listed.groupBy("key").agg(F.min(F.struct("id", "size", "x", "y")).alias("head"), F.max("id").alias("most"))
-             .where("head.id < most").drop("most"))
+                           *[F.col("bits")[i].alias(word) for i, word in enumerate(words)])
+    # another head in every key, so that members of a large group meet many of each other
+    heads = (listed.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), "id", "size", *words)).alias("head"),
+                                       F.count("*").alias("number")).where("number > 1").drop("number"))
     shared = store(listed.join(heads, "key"))
 
-    def near(size: str, x: str, y: str) -> Column:
+    def distance(other: Callable[[str], str]) -> Column:
+        return reduce(Column.__add__, [F.bit_count(F.col(w).bitwiseXOR(F.col(other(w)))) for w in words])
+
+    def near(other: Callable[[str], str]) -> Column:
         """Whether sizes and bits leave room for enough likeness."""
-        return ((F.least("size", size) * 100 >= F.greatest("size", size) * PERCENT)
-                & (F.bit_count(F.col("x").bitwiseXOR(F.col(x))) + F.bit_count(F.col("y").bitwiseXOR(F.col(y))) <= FAR))
+        size = other("size")
+        return ((F.least("size", size) * 100 >= F.greatest("size", size) * PERCENT) & (distance(other) <= FAR))
 
     texts = docs.select("id", "text")
-    first = store(shared.where((F.col("id") != F.col("head.id")) & near("head.size", "head.x", "head.y"))
-                  .select(F.col("id").alias("a"), F.col("head.id").alias("b")).distinct())
+    in_head = "head.{}".format
+    closest = Window.partitionBy("a").orderBy("distance", "b")
+    first = store(shared.where((F.col("id") != F.col("head.id")) & near(in_head))
+                  .select(F.col("id").alias("a"), F.col("head.id").alias("b"), distance(in_head).alias("distance")).distinct()
+                  .withColumn("turn", F.row_number().over(closest)).where(F.col("turn") <= TRIED)
+                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     links = store(confirmed(first, texts))
     joined = components(links, store)
     placed = store(shared.drop("head").join(joined, "id", "left")
@@ -181,13 +193,13 @@ def near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
             .where("parts > 1").drop("parts"))
     apart = placed.join(main, "key")
     others = apart.where("component != main").select(
-        "key", F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("x").alias("x2"), F.col("y").alias("y2"),
-        F.col("component").alias("component2"))
-    rest = (apart.join(others, (apart["key"] == others["key"]) & (F.col("component") != F.col("component2"))
-                       & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("id2"))) & near("size2", "x2", "y2"))
+        F.col("key").alias("key2"), *[F.col(c).alias(f"{c}2") for c in ("id", "size", "component", *words)])
+    rest = (apart.join(others, (F.col("key") == F.col("key2")) & (F.col("component") != F.col("component2"))
+                       & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("id2"))) & near("{}2".format))
             .select(F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
-    more = confirmed(store(rest), texts)
+    rest = store(rest)
+    more = confirmed(rest, texts)
     final = components(links.union(more), store)
     members = groups.select(*same, F.col("first").alias("id")).join(final, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component"))
