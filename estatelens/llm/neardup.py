@@ -30,12 +30,12 @@ from estatelens.llm import wordcodes
 
 SHINGLE = 5
 CHUNKS, CHUNK, ERRORS = 10, 4, 1
-BITS = 256  # one bit each of so many minima, to rule out pairs that only share a passage
-FAR = 59  # bits; pairs at the likeness limit differ in 32, with a deviation of 5.3
+MINIMA = 256  # four bits each of so many minima, to rule out pairs that only share a passage
+FAR = 94  # minima; pairs at the likeness limit differ in 60, with a deviation of 6.8
 TRIED = 6  # members of its keys that a document is compared with first
 PERCENT = 75
 MIX = np.uint64(0x9E3779B97F4A7C15)
-FACTORS = np.random.default_rng(5).integers(1, 2 ** 63, BITS, np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = np.random.default_rng(5).integers(1, 2 ** 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -92,7 +92,8 @@ def sketch(text: Column) -> Column:
                 together = np.concatenate(filled)
                 minima = np.stack([np.minimum.reduceat(together * factor, starts) for factor in FACTORS], axis=1)
                 mixed = (together ^ (together >> np.uint64(31))) * FACTORS[0]
-                low = np.packbits((minima * MIX >> np.uint64(63)).astype(np.uint8), axis=1).view(np.int64)
+                four = (minima * MIX >> np.uint64(60)).astype(np.uint8)
+                low = np.ascontiguousarray(four[:, ::2] << 4 | four[:, 1::2]).view(np.int64)
                 rows.append(pd.DataFrame({
                     "size": sizes, "digest": np.add.reduceat(together, starts).view(np.int64),
                     "check": np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), starts).view(np.int64),
@@ -160,29 +161,31 @@ def near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     same = ["size", "digest", "check"]
     groups = store(sketches.where("size > 0").groupBy(*same).agg(
         F.min("id").alias("first"), F.first("bits").alias("bits"), F.first("keys").alias("keys")))
-    words = [f"bits{i}" for i in range(BITS // 64)]
-    listed = groups.select(F.explode("keys").alias("key"), F.col("first").alias("id"), "size",
-                           *[F.col("bits")[i].alias(word) for i, word in enumerate(words)])
+    words = [f"bits{i}" for i in range(MINIMA // 16)]
+    signed = groups.select(F.col("first").alias("id"), "size", *[F.col("bits")[i].alias(w) for i, w in enumerate(words)])
+    listed = groups.select(F.explode("keys").alias("key"), F.col("first").alias("id"))
     # another head in every key, so that members of a large group meet many of each other
-    heads = (listed.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), "id", "size", *words)).alias("head"),
-                                       F.count("*").alias("number")).where("number > 1").drop("number"))
+    heads = (listed.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), "id")).alias("head"), F.count("*").alias("number"))
+             .where("number > 1").select("key", F.col("head.id").alias("head")))
     shared = store(listed.join(heads, "key"))
 
-    def distance(other: Callable[[str], str]) -> Column:
-        return reduce(Column.__add__, [F.bit_count(F.col(w).bitwiseXOR(F.col(other(w)))) for w in words])
+    def differing(word: str) -> Column:
+        """How many of the sixteen groups of four bits differ."""
+        bits = F.col(word).bitwiseXOR(F.col(f"{word}_2"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
-    def near(other: Callable[[str], str]) -> Column:
-        """Whether sizes and bits leave room for enough likeness."""
-        size = other("size")
-        return ((F.least("size", size) * 100 >= F.greatest("size", size) * PERCENT) & (distance(other) <= FAR))
+    distance = reduce(Column.__add__, map(differing, words))
+    near = (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * PERCENT) & (distance <= FAR)
+    second = signed.select(*[F.col(c).alias(f"{c}_2") for c in signed.columns])
 
     texts = docs.select("id", "text")
-    in_head = "head.{}".format
-    closest = Window.partitionBy("a").orderBy("distance", "b")
-    first = store(shared.where((F.col("id") != F.col("head.id")) & near(in_head))
-                  .select(F.col("id").alias("a"), F.col("head.id").alias("b"), distance(in_head).alias("distance")).distinct()
+    closest = Window.partitionBy("id").orderBy("distance", "id_2")
+    first = store(shared.where("id != head").select("id", F.col("head").alias("id_2")).distinct()
+                  .join(signed, "id").join(second, "id_2").where(near).select("id", "id_2", distance.alias("distance"))
                   .withColumn("turn", F.row_number().over(closest)).where(F.col("turn") <= TRIED)
-                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+                  .select(F.greatest("id", "id_2").alias("a"), F.least("id", "id_2").alias("b")).distinct())
     links = store(confirmed(first, texts))
     joined = components(links, store)
     placed = store(shared.drop("head").join(joined, "id", "left")
@@ -191,12 +194,12 @@ def near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     main = (placed.groupBy("key", "component").count().groupBy("key")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
-    apart = placed.join(main, "key")
+    apart = placed.join(main, "key").join(signed, "id")
     others = apart.where("component != main").select(
-        F.col("key").alias("key2"), *[F.col(c).alias(f"{c}2") for c in ("id", "size", "component", *words)])
-    rest = (apart.join(others, (F.col("key") == F.col("key2")) & (F.col("component") != F.col("component2"))
-                       & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("id2"))) & near("{}2".format))
-            .select(F.greatest("id", "id2").alias("a"), F.least("id", "id2").alias("b")).distinct()
+        *[F.col(c).alias(f"{c}_2") for c in ("key", "id", "size", "component", *words)])
+    rest = (apart.join(others, (F.col("key") == F.col("key_2")) & (F.col("component") != F.col("component_2"))
+                       & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("id_2"))) & near)
+            .select(F.greatest("id", "id_2").alias("a"), F.least("id", "id_2").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     rest = store(rest)
     more = confirmed(rest, texts)
