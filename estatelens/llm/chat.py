@@ -12,7 +12,7 @@ that texts can be read back exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -45,7 +45,7 @@ def token_count(text: Column, path: str) -> Column:
     return counted(text)
 
 
-def windows(turns: DataFrame, path: str, budget: int, history: int) -> DataFrame:
+def windows(turns: DataFrame, path: str, budget: int, history: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Format turns (conv_id, turn, role, text) as windows of about ``budget`` tokens.
 
     Returns (conv_id, window, formatted, repeated, loss): the number of leading
@@ -53,11 +53,13 @@ def windows(turns: DataFrame, path: str, budget: int, history: int) -> DataFrame
     the loss.  Null texts and roles are empty.  Equal turn numbers are ordered by
     role and text.  A turn longer than the budget stays whole.  Half the budget
     is for new turns, the rest for the turn that crosses the border and history.
+    ``store`` writes a table to shared storage and returns the copy, so that
+    tokens are counted once.
     """
     order = ["turn", "role", "text"]
     sized = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    sized = (sized.withColumn("tokens", token_count(F.col("text"), path) + MARKS)
-             .withColumn("stretch", F.floor(F.coalesce("turn", F.lit(-1)) / STRETCH)))
+    sized = store(sized.withColumn("tokens", token_count(F.col("text"), path) + MARKS)
+                  .withColumn("stretch", F.floor(F.coalesce("turn", F.lit(-1)) / STRETCH)))
     local = Window.partitionBy("conv_id", "stretch").orderBy(*order)
     before = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sized.groupBy("conv_id", "stretch").agg(F.count("*").alias("rows"), F.sum("tokens").alias("sum"))

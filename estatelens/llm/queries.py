@@ -156,7 +156,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Every conversation formatted for training in windows of 2,048 tokens, and digests of what reads back from them."""
     prepare(conversations.sparkSession)
-    formatted = chat.windows(conversations, vocabulary_path("byte_bpe_50k.json"), 2048, 2)
+    formatted = chat.windows(conversations, vocabulary_path("byte_bpe_50k.json"), 2048, 2,
+                             lambda df: stored(df, "conversations"))
     back = chat.read_back(formatted).select(
         "conv_id", "window", "size", F.size("turns").alias("n"), F.array_join("learned", "").alias("learned"),
         F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"))

@@ -27,8 +27,8 @@ ALPHABET = 64
 REACH = 3  # the next letter of a triple is at most this far on
 DECAY = 0.6
 SHARPNESS = 10.0  # how fast likeness falls with the distance of two words
-NEAR = 0.6  # words with a lower cosine have nothing in common
-LANDMARKS = 320
+NEAR = 0.75  # words with a lower cosine have nothing in common
+LANDMARKS = 200
 BLOCK = 1000  # words compared at a time
 DOCUMENTS = 3000  # sampled per label
 WORDS = 15_000  # sampled harmless words
@@ -90,9 +90,11 @@ class Landmarks:
 
     index: np.ndarray
     rows: np.ndarray
+    leading: int
 
     @staticmethod
-    def of(words: list[str]) -> Landmarks:
+    def of(words: list[str], leading: int | None = None) -> Landmarks:
+        """Only words that may be near one of the first ``leading`` landmarks are compared at all."""
         found = list(triples(words))
         codes = np.unique(np.concatenate([codes for _, codes, _ in found]))
         index = np.zeros(ALPHABET ** 3, np.int32)
@@ -100,7 +102,7 @@ class Landmarks:
         rows = np.zeros((len(codes) + 1, len(words)), np.float32)
         for owner, codes, weight in found:
             np.add.at(rows, (index[codes], owner), weight)
-        return Landmarks(index, rows / np.maximum(np.linalg.norm(rows, axis=0), 1e-6))
+        return Landmarks(index, rows / np.maximum(np.linalg.norm(rows, axis=0), 1e-6), leading or len(words))
 
     def likeness(self, words: list[str]) -> np.ndarray:
         """From 0 to 1 for each word (row) and landmark (column); 1 for the same word."""
@@ -110,7 +112,7 @@ class Landmarks:
     def _likeness(self, words: list[str]) -> np.ndarray:
         """Words that can't come near any landmark, by their best triples alone, have no likeness."""
         likeness = np.zeros((len(words), self.rows.shape[1]), np.float32)
-        best, most, norms = self.rows.max(axis=1), np.zeros(len(words)), np.zeros(len(words))
+        best, most, norms = self.rows[:, :self.leading].max(axis=1), np.zeros(len(words)), np.zeros(len(words))
         for owner, codes, weight in triples(words):
             most += np.bincount(owner, weight * best[self.index[codes]], len(words))
             norms += weight ** 2 * np.bincount(owner, minlength=len(words))
@@ -211,9 +213,10 @@ def spaced(words: list[str], number: int) -> list[str]:
 def machine(toxic: list[str], harmless: list[str]) -> ToxicityModel:
     """Fit the machine on words; half of the landmarks are toxic, half are the harmless words most like them."""
     marks = spaced(toxic, LANDMARKS // 2)
+    leading = len(marks)
     close = Landmarks.of(marks).likeness(harmless).max(axis=1)
     marks += [harmless[i] for i in np.argsort(-close, kind="stable")[:LANDMARKS // 2]]
-    landmarks = Landmarks.of(marks)
+    landmarks = Landmarks.of(marks, leading)
     among = landmarks.likeness(marks)
     values, vectors = np.linalg.eigh((among + among.T).astype(float) / 2)
     kept = values > 0.02
