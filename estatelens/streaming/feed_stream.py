@@ -36,12 +36,8 @@ def start_feed_upsert(spark: SparkSession, source: str, state_dir: str, checkpoi
     state = FeedState(spark, state_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        applied = state.commits().get(batch_id, set())
-        parsed = feed.parse_lines(batch)
-        if applied:
-            parsed = parsed.where(~F.col("file_name").isin(*applied))
-        state.write_version(version, parsed, applied)
+        # a month can arrive as several files; a batch that is replayed rewrites its own version
+        state.write_version(batch_id + 1, feed.parse_lines(batch), state.commits().get(batch_id, set()))
 
     writer = read_feed_stream(spark, source).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_dir)
