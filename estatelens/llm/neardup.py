@@ -6,7 +6,9 @@ ERRORS of its own (the pigeonhole principle).  So each chunk is listed once for
 every choice of positions left out, and documents that share such a key are
 compared; every pair within that distance meets.  Pairs at the likeness limit
 miss all keys about once in a million.  Every link is confirmed on the full
-shingle sets.
+shingle sets.  Before that an odd sketch rules out most pairs just below the
+limit: the bits in which two sketches differ never outnumber the shingles in
+which the sets do.
 
 Large groups of copies never turn into all their pairs.  Documents with equal
 sets count once.  The rest are first compared with the closest of one member
@@ -30,8 +32,9 @@ from estatelens.llm import wordcodes
 
 SHINGLE = 5
 CHUNKS, CHUNK, ERRORS = 10, 4, 1
-MINIMA = 256  # four bits each of so many minima, to rule out pairs that only share a passage
-FAR = 94  # minima; pairs at the likeness limit differ in 60, with a deviation of 6.8
+MINIMA = 128  # four bits each of so many minima, to rule out pairs that only share a passage
+FAR = 54  # minima; pairs at the likeness limit differ in 30, with a deviation of 4.8
+PARITIES = 1024  # bits, each telling whether an odd number of shingles falls on it
 TRIED = 6  # members of its keys that a document is compared with first
 PERCENT = 75
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -78,9 +81,17 @@ def _chunk_keys(minima: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1).astype(np.int64)
 
 
+def _parities(together: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The odd sketch of each set: PARITIES bits as rows of longs."""
+    places = (together * MIX >> np.uint64(32)).astype(np.int64) % PARITIES
+    places += np.repeat(np.arange(len(sizes)) * PARITIES, sizes)
+    odd = np.bincount(places, minlength=len(sizes) * PARITIES).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(len(sizes), PARITIES), axis=1).view(np.int64)
+
+
 def sketch(text: Column) -> Column:
-    """Size and digests of the shingle set, with its signature's bits and keys."""
-    @F.pandas_udf("size long, digest long, check long, bits array<long>, keys array<long>")
+    """Size and digests of the shingle set, with its signature's bits and keys and its parities."""
+    @F.pandas_udf("size long, digest long, check long, bits array<long>, parities array<long>, keys array<long>")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -97,9 +108,10 @@ def sketch(text: Column) -> Column:
                 rows.append(pd.DataFrame({
                     "size": sizes, "digest": np.add.reduceat(together, starts).view(np.int64),
                     "check": np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), starts).view(np.int64),
-                    "bits": list(low), "keys": list(_chunk_keys(minima))}))
+                    "bits": list(low), "parities": list(_parities(together, np.array(list(map(len, filled))))),
+                    "keys": list(_chunk_keys(minima))}))
             yield pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(
-                columns=["size", "digest", "check", "bits", "keys"])
+                columns=["size", "digest", "check", "bits", "parities", "keys"])
 
     return sketched(text)
 
@@ -160,9 +172,11 @@ def near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     sketches = store(docs.select("id", sketch("text").alias("s")).select("id", "s.*"))
     same = ["size", "digest", "check"]
     groups = store(sketches.where("size > 0").groupBy(*same).agg(
-        F.min("id").alias("first"), F.first("bits").alias("bits"), F.first("keys").alias("keys")))
+        F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("bits", "parities", "keys")]))
     words = [f"bits{i}" for i in range(MINIMA // 16)]
-    signed = groups.select(F.col("first").alias("id"), "size", *[F.col("bits")[i].alias(w) for i, w in enumerate(words)])
+    parities = [f"parities{i}" for i in range(PARITIES // 64)]
+    signed = groups.select(F.col("first").alias("id"), "size", *[F.col("bits")[i].alias(w) for i, w in enumerate(words)],
+                           *[F.col("parities")[i].alias(w) for i, w in enumerate(parities)])
     listed = groups.select(F.explode("keys").alias("key"), F.col("first").alias("id"))
     # another head in every key, so that members of a large group meet many of each other
     heads = (listed.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "id"), "id")).alias("head"), F.count("*").alias("number"))
@@ -177,7 +191,10 @@ def near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
         return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
     distance = reduce(Column.__add__, map(differing, words))
-    near = (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * PERCENT) & (distance <= FAR)
+    apart_by = reduce(Column.__add__, [F.bit_count(F.col(w).bitwiseXOR(F.col(f"{w}_2"))) for w in parities])
+    # linked sets differ in at most this share of their sizes' sum, so the parities rule out no link
+    near = ((F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * PERCENT)
+            & (apart_by * (100 + PERCENT) <= (F.col("size") + F.col("size_2")) * (100 - PERCENT)) & (distance <= FAR))
     second = signed.select(*[F.col(c).alias(f"{c}_2") for c in signed.columns])
 
     texts = docs.select("id", "text")
@@ -196,7 +213,7 @@ def near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
             .where("parts > 1").drop("parts"))
     apart = placed.join(main, "key").join(signed, "id")
     others = apart.where("component != main").select(
-        *[F.col(c).alias(f"{c}_2") for c in ("key", "id", "size", "component", *words)])
+        *[F.col(c).alias(f"{c}_2") for c in ("key", "id", "size", "component", *words, *parities)])
     rest = (apart.join(others, (F.col("key") == F.col("key_2")) & (F.col("component") != F.col("component_2"))
                        & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("id_2"))) & near)
             .select(F.greatest("id", "id_2").alias("a"), F.least("id", "id_2").alias("b")).distinct()
