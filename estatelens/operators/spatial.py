@@ -50,7 +50,7 @@ def geometry_defect(geom: pd.Series) -> pd.DataFrame:
 
 @pandas_udf(T.BinaryType())
 def repaired_geometry(geom: pd.Series) -> pd.Series:
-    """Valid geometries unchanged; invalid ones rebuilt from the simple loops of their rings."""
+    """Valid geometries unchanged; invalid ones rebuilt from the boundary of their region."""
     out = []
     for g in geom:
         kind, parts = wkb.read(g)

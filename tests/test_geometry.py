@@ -44,11 +44,46 @@ def test_bow_tie_is_found_and_repaired_keeping_both_lobes():
     assert planar.repair(fixed) is not None and planar.area(planar.repair(fixed)) == pytest.approx(2)
 
 
+def closed(points):
+    return np.vstack([points, points[:1]]).astype(float)
+
+
+STAR = closed(np.array([[np.cos(a), np.sin(a)] for a in np.arange(5) * 4 * np.pi / 5]) * 500 + 5e5)
+
+
+@pytest.mark.parametrize("parts", [
+    [[STAR]],
+    [[square(0, 0, 10, 10), square(5, 5, 15, 8)]],
+    [[square(0, 0, 10, 10), square(1, 1, 9, 9), square(2, 2, 3, 3)]],
+    [[square(0, 0, 10, 10)], [square(5, 5, 15, 15)]],
+    [[square(0, 0, 10, 10)], [square(10, 0, 20, 10)]],
+], ids=["star", "hole_crossing_shell", "nested_holes", "overlapping_parts", "shared_edge"])
+def test_repair_keeps_the_region(parts):
+    assert planar.invalidity(parts) is not None
+    fixed = planar.repair(parts)
+    assert planar.invalidity(fixed) is None
+    assert planar.area(fixed) == pytest.approx(planar.area(parts))
+
+
+def test_random_crossing_rings_are_repaired():
+    rng = np.random.default_rng(4)
+    for turn in range(150):
+        parts = [[closed(rng.integers(0, 12, (rng.integers(5, 10), 2)) if turn % 2 else rng.random((8, 2)) * 1000)]
+                 for _ in range(1 + turn % 3)]
+        fixed = planar.repair(parts)
+        assert planar.invalidity(fixed) is None
+        assert planar.area(fixed) == pytest.approx(planar.area(parts))
+        again = planar.repair(fixed)
+        assert planar.invalidity(again) is None and planar.area(again) == pytest.approx(planar.area(fixed))
+
+
 def test_other_defects():
     assert planar.invalidity([[square(0, 0, 1, 1)[:3]]])[0] == "too_few_points"
     assert planar.invalidity([[square(0, 0, 1, 1)[:4]]])[0] == "ring_not_closed"
     assert planar.invalidity([[square(0, 0, 10, 10), square(20, 20, 22, 22)]])[0] == "hole_outside_shell"
     assert planar.invalidity([[square(0, 0, 10, 10)], [square(5, 5, 15, 15)]])[0] == "overlapping_parts"
+    assert planar.invalidity([[square(0, 0, 10, 10)], [square(10, 0, 20, 10)]])[0] == "overlapping_parts"
+    assert planar.invalidity([[square(0, 0, 10, 10), square(1, 1, 9, 9), square(2, 2, 3, 3)]])[0] == "hole_outside_shell"
     nan = square(0, 0, 1, 1)
     nan[2, 0] = np.nan
     assert planar.invalidity([[nan]])[0] == "non_finite"
