@@ -27,8 +27,10 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot be applied, with the reason."""
-    return feed.quarantine(parsed_lines(spark, data_dir))
+    """Lines that cannot be applied, with the reason, as stored beside the merged sales."""
+    state_dir = output_path(spark, "monthly_feed_quarantine")
+    apply_monthly_changes(spark, data_dir, state_dir)
+    return FeedState(spark, state_dir).quarantine()
 
 
 class FeedState:
@@ -80,8 +82,10 @@ class FeedState:
         ops = self.spark.read.parquet(f"{self.root}/ops")
         return ops.where(F.col("version") <= version).drop("version")
 
-    def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine").drop("version")
+    def quarantine(self, version: int | None = None) -> DataFrame:
+        """Lines that could not be applied up to ``version`` (default: all)."""
+        lines = self.spark.read.parquet(f"{self.root}/quarantine")
+        return (lines if version is None else lines.where(F.col("version") <= version)).drop("version")
 
     def current(self, base: DataFrame, version: int | None = None) -> DataFrame:
         """The sales table at ``version`` (default: the last commit)."""
@@ -92,13 +96,18 @@ class FeedState:
 
 
 def apply_feed(spark: SparkSession, base: DataFrame, parsed: DataFrame, state_dir: str) -> DataFrame:
-    """Apply every not-yet-applied file of ``parsed`` and return the current sales table.
+    """Apply every not-yet-applied line of ``parsed`` and return the current sales table.
 
-    ``base`` is the sales table before any monthly file.
+    ``base`` is the sales table before any monthly file.  Lines are told apart
+    by file and line number, as a month can arrive in several parts.
     """
     state = FeedState(spark, state_dir)
     version, applied = state.latest()
-    pending = parsed.where(~F.col("file_name").isin(*applied)) if applied else parsed
+    pending = parsed
+    if version:
+        place = ["file_name", "line_no"]
+        done = state.operations(version).select(*place).union(state.quarantine(version).select(*place))
+        pending = parsed.join(done, place, "left_anti")
     if pending.limit(1).count():
         state.write_version(version + 1, pending, applied)
     return state.current(base)
@@ -192,6 +201,3 @@ def price_trends_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trends.trends_from_sales(enrich(after.where(F.col("postcode").isNotNull())))
     return t.select(*trends.LEVEL_KEYS, "num_transactions", "avg_price", "median_price",
                     "roll_median_pct_5_year", "is_good_sample")
-
-
-__all__ = ["SALES_NAMES"]

@@ -15,3 +15,13 @@ def test_a_month_in_several_files_loses_no_line(spark, sf0001, tmp_path):
     streamed = feed_stream.current_sales(spark, read_sales(spark, sf0001), f"{tmp_path}/state")
     assert rows(streamed) == rows(feed.apply_monthly_changes(spark, sf0001))
     assert feed_stream.quarantined_lines(spark, f"{tmp_path}/state").count() == feed.monthly_feed_quarantine(spark, sf0001).count()
+
+
+def test_a_month_applied_in_parts_loses_no_line(spark, sf0001, tmp_path):
+    parsed, base = feed.parsed_lines(spark, sf0001), read_sales(spark, sf0001)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    feed.apply_feed(spark, base, parsed.where("line_id % 2 = 0"), f"{tmp_path}/state")
+    merged = feed.apply_feed(spark, base, parsed, f"{tmp_path}/state")  # the first half is sent again
+    assert rows(merged) == rows(feed.apply_monthly_changes(spark, sf0001))
+    stored = feed_stream.quarantined_lines(spark, f"{tmp_path}/state")
+    assert rows(stored) == rows(feed.monthly_feed_quarantine(spark, sf0001))
