@@ -112,10 +112,17 @@ def profile_frame(spark: SparkSession, data_dir: str, anchor_year: int = ANCHOR_
     """The district profile as a lazy plan (nothing written)."""
     small, districts = read_small_areas(spark, data_dir), read_districts(spark, data_dir)
     roll = rollup(small, districts, pairs_from_layers(small, districts))
-    report = reports._report(spark, data_dir).where(F.col("year") == anchor_year)
+    report = reports.report_rows(spark, data_dir).where(F.col("year") == anchor_year)
     return profile_from(report, roll, districts)
 
 
+def stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district profile computed once and stored, for queries that read it several times."""
+    out = output_path(spark, "profile")
+    profile_frame(spark, data_dir).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def district_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """Anchor-year flat prices and growth per district with deprivation and WGS84 polygon.
@@ -128,16 +135,20 @@ def district_profile(spark: SparkSession, data_dir: str, out_dir: str | None = N
     pairs = pairs_from_layers(small, districts)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
     pairs = spark.read.parquet(f"{out}/pairs")
-    report = reports._report(spark, data_dir).where(F.col("year") == anchor_year)
+    report = reports.report_rows(spark, data_dir).where(F.col("year") == anchor_year)
     profile_from(report, rollup(small, districts, pairs), districts).write.mode("overwrite").parquet(
         f"{out}/district_profile")
     tag_small_areas(small, pairs).write.mode("overwrite").parquet(f"{out}/small_areas_by_district")
     return spark.read.parquet(f"{out}/district_profile")
 
 
-def district_geojson_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Profile rows as one-line GeoJSON features, written as text files."""
-    p = profile_frame(spark, data_dir)
+def district_geojson_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            profile: DataFrame | None = None) -> DataFrame:
+    """Profile rows as one-line GeoJSON features, written as text files.
+
+    ``profile`` is a stored district profile; without one it is computed.
+    """
+    p = profile if profile is not None else profile_frame(spark, data_dir)
     props = F.to_json(F.struct("postcode_district", "avg_price", "median_price", "growth_5y_pct", "crime_avg",
                                "population_density"), {"ignoreNullFields": "false"})
     feature = F.concat(F.lit('{"type": "Feature", "geometry": '),

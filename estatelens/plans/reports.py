@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.config import ANCHOR_YEAR, PROPERTY_TYPE_LABELS, ThinScreen
@@ -29,29 +29,35 @@ def report_order():
             F.col("year").desc_nulls_last())
 
 
-def thin_rows(stats: DataFrame, screen: ThinScreen) -> DataFrame:
-    """Rows of one property type, from a year on, with too few sales."""
-    return stats.where((F.col("property_type") == screen.property_type)
-                       & (F.col("year") >= screen.from_year)
-                       & (F.col("num_transactions") <= screen.max_transactions))
+def is_thin(screen: ThinScreen) -> Column:
+    """Whether a row is of the screened property type, recent enough, and has too few sales."""
+    return ((F.col("property_type") == screen.property_type) & (F.col("year") >= screen.from_year)
+            & (F.col("num_transactions") <= screen.max_transactions))
 
 
 def without_thin_districts(stats: DataFrame, screen: ThinScreen) -> DataFrame:
-    """Drop every row of a district that has a thin row (an anti join on the district)."""
-    bad = thin_rows(stats, screen).select("postcode_district").distinct()
-    return stats.join(bad, "postcode_district", "left_anti")
+    """Drop every row of a district that has a thin row."""
+    thin = F.coalesce(is_thin(screen), F.lit(False))
+    flagged = stats.withColumn("_thin", F.max(thin).over(Window.partitionBy("postcode_district")))
+    return flagged.where(~F.col("_thin")).drop("_thin")
 
 
 def attach_anchor_growth(series_rows: DataFrame, keys: Sequence[str], anchor_year: int) -> DataFrame:
     """Copy each series' anchor-year five-year growth to all its years; series without one drop out."""
-    anchor = series_rows.where(F.col("year") == anchor_year).select(
-        *keys, F.col("roll_median_pct_5_year").alias("growth_5y_pct"))
-    return series_rows.join(anchor, list(keys), "inner")
+    series = Window.partitionBy(*keys)
+    anchor = F.col("year") == anchor_year
+    return series_rows.withColumns({
+        "growth_5y_pct": F.max(F.when(anchor, F.col("roll_median_pct_5_year"))).over(series),
+        "_anchored": F.max(F.coalesce(anchor, F.lit(False))).over(series),
+    }).where("_anchored").drop("_anchored")
 
 
 def report_from_trends(district_trends: DataFrame, screen: ThinScreen = ThinScreen(),
                        anchor_year: int = ANCHOR_YEAR) -> DataFrame:
-    """District series of one property type without thin districts, with anchor growth attached."""
+    """District series of one property type without thin districts, with anchor growth attached.
+
+    Both steps are windows over the aggregated rows, so the trends are computed once.
+    """
     rows = district_trends.where(F.col("property_type") == screen.property_type)
     rows = without_thin_districts(rows, screen)
     rows = attach_anchor_growth(rows, ["postcode_district", "zone"], anchor_year)
@@ -89,7 +95,7 @@ def growth_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     trends.write_trends(trends.trends_from_sales(enriched), f"{out}/trends")
     district = trends.read_trends(spark, f"{out}/trends", "district")
     report = report_from_trends(district, screen, anchor_year)
-    report.orderBy(*report_order()).coalesce(1).write.mode("overwrite").option("header", True).csv(
+    report.repartition(1).sortWithinPartitions(*report_order()).write.mode("overwrite").option("header", True).csv(
         f"{out}/growth_report")
     stored = (spark.read.schema(report.schema).option("header", True).csv(f"{out}/growth_report"))
     history_from_report(stored).write.mode("overwrite").parquet(f"{out}/district_price_history")
@@ -97,15 +103,14 @@ def growth_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stored.orderBy(*report_order())
 
 
-def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = sales_with_postcode(spark, data_dir)
-    district = trends.trends_from_sales(enriched).where(F.col("level") == "district")
-    return report_from_trends(district)
+def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth report's rows as a lazy plan, from the district statistics alone."""
+    return report_from_trends(trends.price_stats_exact(spark, data_dir))
 
 
 def district_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slim yearly flat-price history per district, zone and year, for charts."""
-    return history_from_report(_report(spark, data_dir))
+    return history_from_report(report_rows(spark, data_dir))
 
 
 def property_type_mix(spark: SparkSession, data_dir: str, year: int = ANCHOR_YEAR) -> DataFrame:
@@ -130,7 +135,7 @@ def type_mix_for_districts(spark: SparkSession, data_dir: str,
 def thin_districts(spark: SparkSession, data_dir: str, screen: ThinScreen = ThinScreen()) -> DataFrame:
     """Districts whose recent sales of one type are too few, with how many rows fail."""
     stats = trends.price_stats_exact(spark, data_dir)
-    return thin_rows(stats, screen).groupBy("postcode_district").agg(
+    return stats.where(is_thin(screen)).groupBy("postcode_district").agg(
         F.count(F.lit(1)).alias("thin_years"), F.min("num_transactions").alias("min_transactions"))
 
 
@@ -149,8 +154,7 @@ def top_growth_districts(spark: SparkSession, data_dir: str, k: int = 10,
     """The k districts with the highest anchor-year growth of one type, thin districts excluded."""
     stats = trends.price_stats_exact(spark, data_dir)
     typed = stats.where(F.col("property_type") == screen.property_type)
-    bad = thin_rows(typed, screen).select("postcode_district").distinct()
-    cand = typed.where(F.col("year") == anchor_year).join(bad, "postcode_district", "left_anti")
+    cand = without_thin_districts(typed, screen).where(F.col("year") == anchor_year)
     order = [F.col("roll_median_pct_5_year").desc_nulls_last(), F.col("postcode_district").asc_nulls_last(),
              F.col("zone").asc_nulls_last()]
     # A global top-k: Spark keeps k rows per partition and merges them (TakeOrderedAndProject).

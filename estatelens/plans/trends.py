@@ -39,15 +39,16 @@ TREND_LEVEL_SCHEMA = T.StructType([f for f in TREND_SCHEMA.fields if f.name != "
 
 
 def level_counts(enriched: DataFrame) -> DataFrame:
-    """Rows per (level group, price) for all three levels in one pass over the sales."""
-    area = ["postcode_area", "zone", "property_type", "year", "price"]
-    district = ["postcode_area", "postcode_district", "zone", "property_type", "year", "price"]
-    sector = ["postcode_area", "postcode_district", "postcode_sector", "zone", "property_type",
-              "year", "price"]
-    cols = ["postcode_area", "postcode_district", "postcode_sector", "zone", "property_type",
-            "year", "price"]
-    grouped = enriched.groupingSets([area, district, sector], *cols).agg(
-        F.count(F.lit(1)).alias("_rows"),
+    """Rows per (level group, price) for all three levels from one scan.
+
+    Sales are counted per sector and price first; the coarser levels add up those counts.
+    """
+    series = ["zone", "property_type", "year", "price"]
+    area, district = ["postcode_area"], ["postcode_area", "postcode_district"]
+    cols = district + ["postcode_sector"] + series
+    sectors = enriched.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    grouped = sectors.groupingSets([area + series, district + series, cols], *cols).agg(
+        F.sum("_rows").alias("_rows"),
         F.grouping("postcode_district").alias("_gd"),
         F.grouping("postcode_sector").alias("_gs"),
     )
