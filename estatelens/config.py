@@ -15,17 +15,13 @@ CENTRAL_LONDON_AREAS = ("EC", "WC")
 # Postcode districts counted as Central London.
 CENTRAL_LONDON_DISTRICTS = (
     "W1", "SW1", "NW1", "SE1", "E1", "N1", "WC1", "WC2",
-    "EC1", "EC2", "EC3", "EC4", "EC50",
+    "EC1", "EC1A", "EC1M", "EC1N", "EC1P", "EC1R", "EC1V", "EC1Y",
+    "EC2", "EC2A", "EC2M", "EC2N", "EC2P", "EC2R", "EC2V", "EC2Y",
+    "EC3", "EC3A", "EC3M", "EC3N", "EC3P", "EC3R", "EC3V",
+    "EC4", "EC4A", "EC4M", "EC4N", "EC4P", "EC4R", "EC4V", "EC4Y",
+    "EC50",
 )
 
-# Central London districts that carry a one-letter suffix: district -> allowed suffix letters.
-CENTRAL_LONDON_SUFFIXES = {
-    "EC1": "AMNPRVY",
-    "EC2": "AMNPRVY",
-    "EC3": "AMNPRV",
-    "EC4": "AMNPRVY",
-}
-
 # Postcode areas of Greater London.
 GREATER_LONDON_AREAS = (
     "EC", "WC", "E", "N", "NW", "SE", "SW", "W", "BR", "CR",

@@ -20,25 +20,12 @@ def expand_indicator_name(name: str) -> str:
     return C.INDICATOR_NAME_OVERRIDES.get(name, name)
 
 
-def _title_part(part: str) -> str:
-    # Upper-case a letter that starts the part or follows a non-letter; lower-case the rest.
-    out, prev_letter = [], False
-    for ch in part:
-        if ch.isalpha():
-            out.append(ch.lower() if prev_letter else ch.upper())
-            prev_letter = True
-        else:
-            out.append(ch)
-            prev_letter = False
-    return "".join(out)
-
-
 def display_name(name: str) -> str:
     """``growth_5y_pct`` -> ``Growth5YPct``; names without '_' only get a capital first letter."""
     if name == "geometry":
         return name
     if "_" in name:
-        return "".join(_title_part(p) for p in name.split("_"))
+        return "".join(p.title() for p in name.split("_"))
     return name[:1].upper() + name[1:]
 
 

@@ -32,18 +32,21 @@ def letters_and_digits(c: Column) -> Column:
     return F.regexp_replace(c, "[^A-Za-z0-9]", "")
 
 
-def postcode_parts(postcode: Column, keep_punctuation: bool = False) -> Column:
+def postcode_parts(postcode: Column, keep_punctuation: bool = False, leading_area: bool = False) -> Column:
     """Struct of (postcode_area, postcode_district, postcode_sector).
 
     The first token's letters are the area and its letters and digits the
     district; the sector adds '-' and the first character of the second
     token.  A null or blank postcode gives 'Unknown' in all three.  With
-    ``keep_punctuation`` the district is the first token as written.
+    ``keep_punctuation`` the district is the first token as written.  With
+    ``leading_area`` the area is the token's leading letters only: ``SW`` for
+    ``SW1A 1AA``, where all letters give ``SWA``.
     """
     blank, t1, t2 = _tokens(postcode)
     clean = letters_and_digits(t1)
     unknown = F.lit(C.UNKNOWN)
-    area = F.when(blank, unknown).otherwise(letters_only(t1))
+    area = F.when(blank, unknown).otherwise(
+        F.regexp_extract(t1, "^[A-Za-z]*", 0) if leading_area else letters_only(t1))
     district = F.when(blank, unknown).otherwise(t1 if keep_punctuation else clean)
     has_t2 = t2.isNotNull() & (F.length(t2) > 0)
     sector = F.when(blank | ~has_t2, unknown).otherwise(F.concat(clean, F.lit("-"), F.substring(t2, 1, 1)))
@@ -51,15 +54,10 @@ def postcode_parts(postcode: Column, keep_punctuation: bool = False) -> Column:
                     sector.alias("postcode_sector"))
 
 
-def central_london_districts() -> tuple:
-    suffixed = tuple(d + s for d, letters in C.CENTRAL_LONDON_SUFFIXES.items() for s in letters)
-    return C.CENTRAL_LONDON_DISTRICTS + suffixed
-
-
 def london_zone(area: Column, district: Column) -> Column:
     """'Central London', 'Greater London' or 'Outside London'; the first matching rule wins."""
     return (
-        F.when(area.isin(*C.CENTRAL_LONDON_AREAS) | district.isin(*central_london_districts()),
+        F.when(area.isin(*C.CENTRAL_LONDON_AREAS) | district.isin(*C.CENTRAL_LONDON_DISTRICTS),
                F.lit(C.CENTRAL_LONDON))
         .when(area.isin(*C.GREATER_LONDON_AREAS), F.lit(C.GREATER_LONDON))
         .otherwise(F.lit(C.OUTSIDE_LONDON))

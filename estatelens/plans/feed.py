@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions.dates import parse_sale_date
 from estatelens.functions.postcodes import postcode_parts
-from estatelens.operators import pricestats as ps
 from estatelens.operators.changes import SALES_NAMES, apply_operations, one_row_per_id
 from estatelens.plans import trends
 from estatelens.plans.sales import enrich
@@ -131,7 +130,7 @@ def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     so thousands of blank lines cost one row each per task) joined back to
     the valid lines only.
     """
-    p = parsed_lines(spark, data_dir).withColumn("_text", F.trim(F.col("line")))
+    p = parsed_lines(spark, data_dir).withColumn("_text", feed.line_text(F.col("line")))
     first = p.groupBy("_text").agg(F.min("month").alias("_first"))
     ok = F.col("reason").isNull()
     status = F.get("fields", feed.FEED_FIELD_COUNT - 1)
@@ -153,46 +152,69 @@ def monthly_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def new_sales_per_month(parsed: DataFrame) -> DataFrame:
-    """Valid add lines per file month and district, a line re-sent later counted in its first file.
-
-    The first occurrence of each text is the least (month, line_no) struct,
-    an aggregate combined map-side, so a much re-sent line stays cheap.
-    """
+def added_lines(parsed: DataFrame) -> DataFrame:
+    """Valid add lines counted per text and month; a digest stands for the text."""
     adds = feed.valid(parsed).where(F.get("fields", feed.FEED_FIELD_COUNT - 1) == "A")
     district = postcode_parts(F.get("fields", 3)).getField("postcode_district")
-    first = adds.groupBy(F.trim("line").alias("_text")).agg(F.min(F.struct(
-        "month", "line_no", district.alias("postcode_district"),
-        F.get("fields", 1).cast("bigint").alias("price"))).alias("_f"))
-    return first.groupBy(F.col("_f.month").alias("month"), F.col("_f.postcode_district").alias("postcode_district")).agg(
-        F.count(F.lit(1)).alias("num_added"), F.sum("_f.price").alias("total_price"))
+    return adds.groupBy(
+        F.md5(feed.line_text(F.col("line")).cast("binary")).alias("digest"), "month",
+        district.alias("postcode_district"), F.get("fields", 1).cast("bigint").alias("price"),
+    ).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def new_sales_per_month(added: DataFrame) -> DataFrame:
+    """New sales per file month and district from ``added_lines``.
+
+    A line sent again in a later month counts in its first month only; repeats
+    within that month count each.
+    """
+    per_month = added.groupBy("digest", "month", "postcode_district", "price").agg(F.sum("lines").alias("lines"))
+    first = per_month.groupBy("digest").agg(
+        F.min(F.struct("month", "postcode_district", "price", "lines")).alias("_f")).select("_f.*")
+    return first.groupBy("month", "postcode_district").agg(
+        F.sum("lines").alias("num_added"), F.sum(F.col("price") * F.col("lines")).alias("total_price"))
 
 
 def new_sales_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return new_sales_per_month(parsed_lines(spark, data_dir))
+    return new_sales_per_month(added_lines(parsed_lines(spark, data_dir)))
 
 
-def _district_stats(sales: DataFrame) -> DataFrame:
-    enriched = enrich(sales.where(F.col("postcode").isNotNull()))
-    return ps.price_statistics(enriched, list(trends.DISTRICT_KEYS))
+def restated_groups(before: DataFrame, after: DataFrame) -> DataFrame:
+    """District groups whose sale count or median price differs between two sales tables.
+
+    Both tables are counted per group and price in one aggregate; running counts
+    then give both medians, so no other statistic is computed.
+    """
+    keys = list(trends.DISTRICT_KEYS)
+
+    def counted(sales: DataFrame, is_before: int) -> DataFrame:
+        return enrich(sales.where(F.col("postcode").isNotNull())).select(
+            *keys, "price", F.lit(is_before).alias("_before"), F.lit(1 - is_before).alias("_after"))
+
+    prices = counted(before, 1).unionByName(counted(after, 0)).groupBy(*keys, "price").agg(
+        F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(F.col("price").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    has_price = F.col("price").isNotNull()
+    sides = ("before", "after")
+    priced = {side: F.when(has_price, F.col(f"_{side}")).otherwise(0) for side in sides}
+    ranked = prices.select("*", *[F.sum(priced[side]).over(running).alias(f"_upto_{side}") for side in sides],
+                           *[F.sum(priced[side]).over(group).alias(f"_all_{side}") for side in sides])
+    middle = {side: has_price & (F.col(f"_{side}") > 0) & (F.col(f"_upto_{side}") * 2 >= F.col(f"_all_{side}"))
+              for side in sides}
+    found = ranked.groupBy(*keys).agg(
+        *[F.sum(f"_{side}").alias(f"count_{side}") for side in sides],
+        *[F.min(F.when(middle[side], F.col("price"))).alias(f"median_{side}") for side in sides])
+    # as in the price statistics, a group with sales but no price has a median of 0, and an unknown year is 0
+    found = found.withColumns({f"median_{side}": F.when(F.col(f"count_{side}") > 0, F.coalesce(f"median_{side}", F.lit(0)))
+                               for side in sides}).na.fill(0, ["year"])
+    return found.where((F.col("count_before") != F.col("count_after"))
+                       | ~F.col("median_before").eqNullSafe(F.col("median_after")))
 
 
 def restated_district_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups whose sale count or median changed once the monthly files are applied."""
-    base = one_row_per_id(read_sales(spark, data_dir))
-    after = apply_monthly_changes(spark, data_dir)
-    keys = list(trends.DISTRICT_KEYS)
-    b = _district_stats(base).select(*keys, F.col("num_transactions").alias("count_before"),
-                                     F.col("median_price").alias("median_before"))
-    a = _district_stats(after).select(*keys, F.col("num_transactions").alias("count_after"),
-                                      F.col("median_price").alias("median_after"))
-    j = b.join(a, keys, "full_outer").withColumns({
-        "count_before": F.coalesce("count_before", F.lit(0)),
-        "count_after": F.coalesce("count_after", F.lit(0)),
-    })
-    changed = (F.col("count_before") != F.col("count_after")) | ~F.col("median_before").eqNullSafe(
-        F.col("median_after"))
-    return j.where(changed).select(*keys, "count_before", "count_after", "median_before", "median_after")
+    return restated_groups(one_row_per_id(read_sales(spark, data_dir)), apply_monthly_changes(spark, data_dir))
 
 
 def price_trends_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:

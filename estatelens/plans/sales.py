@@ -21,9 +21,12 @@ def with_sale_date(sales: DataFrame) -> DataFrame:
     return sales.withColumn("sale_date", sale_date).withColumn("year", F.year("sale_date").cast("int"))
 
 
-def enrich(sales: DataFrame) -> DataFrame:
-    """Add postcode area, district and sector, London zone and sale year."""
-    parts = postcode_parts(F.col("postcode"))
+def enrich(sales: DataFrame, leading_area: bool = False) -> DataFrame:
+    """Add postcode area, district and sector, London zone and sale year.
+
+    ``leading_area`` takes the area from the leading letters only, which places ``SW1A`` in London.
+    """
+    parts = postcode_parts(F.col("postcode"), leading_area=leading_area)
     df = sales.withColumn("_parts", parts).select("*", "_parts.*").drop("_parts")
     return df.withColumns({
         "zone": london_zone(F.col("postcode_area"), F.col("postcode_district")),
@@ -72,12 +75,11 @@ def _sql_list(values) -> str:
 def enriched_sales_sql(source: str = "price_paid") -> str:
     """DuckDB SQL for the enriched sales (postcode parts, zone, year) over a ``price_paid`` view."""
     from estatelens import config as C
-    from estatelens.functions.postcodes import central_london_districts
 
     return f"""
 SELECT *,
   CASE WHEN postcode_area IN ({_sql_list(C.CENTRAL_LONDON_AREAS)})
-         OR postcode_district IN ({_sql_list(central_london_districts())}) THEN 'Central London'
+         OR postcode_district IN ({_sql_list(C.CENTRAL_LONDON_DISTRICTS)}) THEN 'Central London'
        WHEN postcode_area IN ({_sql_list(C.GREATER_LONDON_AREAS)}) THEN 'Greater London'
        ELSE 'Outside London' END AS zone
 FROM (

@@ -28,12 +28,16 @@ def _unquote(f: Column) -> Column:
     return F.when(f.startswith('"'), inner).otherwise(f)
 
 
+def line_text(line: Column) -> Column:
+    """A line without trailing white space: what counts when lines are compared or split."""
+    return F.regexp_replace(line, r"(?U)\s+$", "")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``month``, ``fields`` (unquoted, empty as null), ``reason`` (null when valid) to feed lines."""
-    text = F.regexp_replace(F.col("line"), r"(?U)\s+$", "")
     raw = F.split(F.col("_text"), FIELD_SEPARATOR, -1)
     fields = F.transform(raw, lambda f: F.nullif(_unquote(f), F.lit("")))
-    df = lines.withColumn("_text", text).withColumn("fields", fields)
+    df = lines.withColumn("_text", line_text(F.col("line"))).withColumn("fields", fields)
     first, price, status = F.get("fields", 0), F.get("fields", 1), F.get("fields", FEED_FIELD_COUNT - 1)
     price_ok = price.rlike("^[0-9]+$") & (price.try_cast("bigint") > 0)
     reason = (

@@ -98,6 +98,15 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return df
 
 
+def read_sales_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """Published sales files: comma-separated, all 16 columns in order, quotes doubled inside quoted text.
+
+    A line whose price is no number fails the read.
+    """
+    return (spark.read.schema(SALES_SCHEMA).option("header", header).option("escape", '"')
+            .option("mode", "FAILFAST").csv(path))
+
+
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_checked(spark, table_path(data_dir, "ppd_monthly_lines"), FEED_SCHEMA)
 

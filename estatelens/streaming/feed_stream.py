@@ -1,25 +1,21 @@
 """Structured Streaming jobs over monthly change files as they arrive.
 
 The source is a folder that receives the lines of each monthly file as its
-own Parquet file (columns line_id, file_name, line_no, line), in month order.
-``maxFilesPerTrigger=1`` makes every micro-batch one whole file, so a line
-re-sent in a later file always meets the state of the earlier one.
+own Parquet file (columns line_id, file_name, line_no, line).  A month may
+arrive as several files.
 
 The upsert stream stores each micro-batch's operations as version
 ``batch_id + 1`` inside ``foreachBatch`` and readers merge them on read.  A
-batch replayed after a stop rewrites the same version from the same input,
-and files already listed in the previous commit are skipped, so no line is
-ever applied twice.
+batch replayed after a stop rewrites the same version from the same input, so
+no line is ever applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from estatelens.functions.postcodes import postcode_parts
-from estatelens.plans.feed import FeedState
+from estatelens.plans.feed import FeedState, added_lines, new_sales_per_month
 from estatelens.sources import feed
 from estatelens.sources.tables import FEED_SCHEMA
 
@@ -54,24 +50,20 @@ def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     return FeedState(spark, state_dir).quarantine()
 
 
-def new_sales_counts(lines: DataFrame) -> DataFrame:
-    """Running count and total price of new sales per file month and district (stream or batch)."""
-    parsed = feed.valid(feed.parse_lines(lines))
-    adds = parsed.where(F.get("fields", feed.FEED_FIELD_COUNT - 1) == "A").withColumn("_text", F.trim("line"))
-    adds = adds.dropDuplicates(["_text"])
-    district = postcode_parts(F.get("fields", 3)).getField("postcode_district")
-    return adds.groupBy("month", district.alias("postcode_district")).agg(
-        F.count(F.lit(1)).alias("num_added"), F.sum(F.get("fields", 1).cast("bigint")).alias("total_price"))
-
-
 def start_new_sales_counts(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps the running counts in ``out_dir`` (rewritten each batch)."""
-    counts = new_sales_counts(read_feed_stream(spark, source))
+    """Start the stream that records each arriving file's new sales in ``out_dir``.
 
+    Only digests of the lines are stored.  A replayed batch overwrites its own folder.
+    """
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        added_lines(feed.parse_lines(batch)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    writer = read_feed_stream(spark, source).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def new_sales_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Number and total price of the new sales recorded so far, per file month and district."""
+    return new_sales_per_month(spark.read.parquet(out_dir))

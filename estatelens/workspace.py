@@ -37,17 +37,6 @@ def output_path(spark: SparkSession, job: str, *parts: str) -> str:
     return "/".join((shared_dir(spark), "estatelens", job, run) + parts)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = shared_dir(spark) + "/estatelens/rdd-checkpoints"
-    sc.setCheckpointDir(path)
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -1,7 +1,7 @@
 """The monthly feed as a stream."""
 
 from estatelens.plans import feed
-from estatelens.sources.tables import read_feed_lines, read_sales
+from estatelens.sources.tables import FEED_SCHEMA, read_feed_lines, read_sales
 from estatelens.streaming import feed_stream
 
 
@@ -25,3 +25,17 @@ def test_a_month_applied_in_parts_loses_no_line(spark, sf0001, tmp_path):
     assert rows(merged) == rows(feed.apply_monthly_changes(spark, sf0001))
     stored = feed_stream.quarantined_lines(spark, f"{tmp_path}/state")
     assert rows(stored) == rows(feed.monthly_feed_quarantine(spark, sf0001))
+
+
+def test_repeats_count_within_a_file_but_not_in_later_ones(spark, tmp_path):
+    # made-up feed lines: one sale twice in January and again in February
+    line = "{{0000000{0}-0000-0000-0000-000000000000}},{1},2024-01-02 00:00,E3 4AB,F,N,L,1,,HIGH ST,,LONDON,,,A,A"
+    sent = [("2024-01", line.format(1, 100)), ("2024-01", line.format(1, 100) + "  "),
+            ("2024-02", line.format(1, 100)), ("2024-02", line.format(2, 7))]
+    for number, (month, text) in enumerate(sent):
+        spark.createDataFrame([(number, f"changes-{month}.txt", number, text)], FEED_SCHEMA).write.parquet(
+            f"{tmp_path}/landing/part={number}")
+    feed_stream.start_new_sales_counts(spark, f"{tmp_path}/landing/*/*.parquet", f"{tmp_path}/counts",
+                                       f"{tmp_path}/checkpoint").awaitTermination()
+    found = feed_stream.new_sales_counts(spark, f"{tmp_path}/counts")
+    assert sorted(map(tuple, found.collect())) == [("2024-01", "E3", 2, 200), ("2024-02", "E3", 1, 7)]

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatelens.functions.postcodes import inner_outer_zone, london_zone, postcode_parts
+from estatelens.sources.tables import read_sales_csv
 
 CASES = [
     ("BT7 3AP", "BT", "BT7", "BT7-3", "Outside London"),
@@ -46,3 +47,17 @@ def test_inner_outer_zone(spark):
     area = postcode_parts(F.col("postcode")).getField("postcode_area")
     got = [r.z for r in df.select(inner_outer_zone(F.col("postcode"), area).alias("z")).collect()]
     assert got == ["Inner London", "Outer London", "Outside London", "Unknown", "Unknown"]
+
+
+def test_area_from_leading_letters_only(spark):
+    df = spark.createDataFrame([("SW1A 1AA",), ("WC1A 1AY",), ("E3 4AB",), (None,)], "postcode string")
+    parts = df.select(postcode_parts(F.col("postcode"), leading_area=True).alias("p")).select("p.*")
+    assert [r.postcode_area for r in parts.collect()] == ["SW", "WC", "E", "Unknown"]
+
+
+def test_sales_from_csv(spark, tmp_path):
+    # made-up sale with a comma and a doubled quote inside quoted text
+    (tmp_path / "sales.csv").write_text(
+        '"{A}","250000","2021-05-04 00:00","E3 4AB","F","N","L","FLAT 1, ""THE MILL""","","HIGH ST","","LONDON","","","A","A"\n')
+    sale = read_sales_csv(spark, str(tmp_path)).first()
+    assert (sale.price, sale.postcode, sale.paon) == (250000, "E3 4AB", 'FLAT 1, "THE MILL"')
