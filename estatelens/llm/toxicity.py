@@ -6,8 +6,10 @@ inserted or dropped letters stays close to the plain one.  The machine compares
 a word with a set of landmark words (the Nyström method), of which only triples
 that some landmark has need a look, and each distinct word is scored once.
 
-A document is as toxic as its worst word.  Punctuation inside a word is
-dropped, and runs of single letters are read as one word.
+A short text is as toxic as its worst word.  In a longer one some harmless word
+may look like an insult by chance, so there the second-worst counts (a repeated
+word counts each time).  Punctuation inside a word is dropped, and runs of single
+letters are read as one word.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ TOXIC_WORDS = 1500
 OPENINGS = (4, 5, 6, 7)  # letters
 TELLING_SHARE = 0.02  # an opening counts from so many uses per toxic text on
 TELLING_RATIO = 30  # and if toxic texts use it so many times as often as harmless ones
+SHORT = 50  # up to so many words, one insult is enough
 SPELLED = 4  # so many single letters in a row are a word
 LOWEST = -50.0
 SLOPE = 4.0  # from a word's margin to the chance that it is toxic
@@ -150,7 +153,7 @@ class ToxicityModel:
         return np.where(np.fromiter(map(len, words), int, len(words)) < 3, LOWEST, margins)
 
     def margins(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
-        """The margin of each text's worst word; a text without words has a very low one.
+        """The margin of each short text's worst word and each longer one's second-worst; very low without words.
 
         ``known`` keeps the margins of recent words.
         """
@@ -163,7 +166,12 @@ class ToxicityModel:
         own = np.array([known[word] for word in words])
         values = np.append(own[codes], LOWEST)
         worst = np.maximum.reduceat(values, offsets[:-1]) if len(offsets) > 1 else np.zeros(0)
-        return np.where(np.diff(offsets) > 0, worst, LOWEST)
+        sizes = np.diff(offsets)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.flatnonzero(values[:-1] == worst[owner])
+        values[at[np.unique(owner[at], return_index=True)[1]]] = LOWEST
+        second = np.maximum.reduceat(values, offsets[:-1]) if len(sizes) else worst
+        return np.select([sizes == 0, sizes <= SHORT], [LOWEST, worst], second)
 
     def margin(self, text: Column) -> Column:
         model = self
