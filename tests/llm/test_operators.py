@@ -164,3 +164,12 @@ def test_letters_inserted_into_a_word_keep_it_close():
     assert same > 0.99 and near > 0.1 and far == 0
     codes, offsets, words = toxicity.units(wordcodes.plain(pa.array(["a w o r d", None, "b"])))
     assert len(offsets) == 4 and "aword" in words.to_pylist()
+
+
+def test_one_insult_is_enough_only_in_short_texts():
+    # made-up insults and harmless words
+    model = toxicity.machine(["worthless", "pathetic"], ["morning", "garden", "window", "harbour"])
+    calm = "morning garden window harbour " * 50
+    texts = ["you worthless", calm, calm + "worthless", calm + "worthless pathetic", "worthless " + calm + "worthless", "", None]
+    margins = model.margins(wordcodes.plain(pa.array(texts)), {})
+    assert (margins > 0).tolist() == [True, False, False, True, True, False, False]
