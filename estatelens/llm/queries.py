@@ -25,11 +25,11 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession, texts_per_batch: int = TEXTS_PER_BATCH) -> None:
     """Make the session fit for Python functions over whole texts."""
     ship_package(spark)
     # texts are long: with the default of 10,000 rows a batch would take much of a Python worker's memory
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", texts_per_batch)
 
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str | Column) -> DataFrame:
