@@ -6,18 +6,17 @@ inserted or dropped letters stays close to the plain one.  The machine compares
 a word with a set of landmark words (the Nyström method), of which only triples
 that some landmark has need a look, and each distinct word is scored once.
 
-A short text is as toxic as its worst word.  In a longer one some harmless word
-may look like an insult by chance, so there the second-worst counts (a repeated
-word counts each time).  Punctuation inside a word is dropped, and runs of single
-letters are read as one word.
+A text of any length is as toxic as its worst word.  Punctuation inside a word
+is dropped, and runs of single letters are read as one word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -36,9 +35,9 @@ DOCUMENTS = 3000  # sampled per label
 WORDS = 15_000  # sampled harmless words
 TOXIC_WORDS = 1500
 OPENINGS = (4, 5, 6, 7)  # letters
-TELLING_SHARE = 0.02  # an opening counts from so many uses per toxic text on
-TELLING_RATIO = 30  # and if toxic texts use it so many times as often as harmless ones
-SHORT = 50  # up to so many words, one insult is enough
+FEWEST = 5  # toxic texts that an opening must be in to teach anything
+TELLING = 24.0  # lowest log-likelihood ratio of a telling opening; chance alone gives it to one in a million
+TELLING_RATIO = 10  # toxic texts have a telling opening so many times as often as harmless ones
 SPELLED = 4  # so many single letters in a row are a word
 LOWEST = -50.0
 SLOPE = 4.0  # from a word's margin to the chance that it is toxic
@@ -141,22 +140,20 @@ class Landmarks:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Landmarks with their weights, and the machine's offset."""
+    """Landmarks with their weights, the machine's offset, and words known to be harmless though they look like insults."""
 
     marks: Landmarks
     weights: np.ndarray
     offset: float
+    harmless: frozenset[str] = frozenset()
 
     def words(self, words: list[str]) -> np.ndarray:
         """The margin of each word; under three letters nothing is an insult."""
         margins = self.marks.likeness(words) @ self.weights + self.offset
-        return np.where(np.fromiter(map(len, words), int, len(words)) < 3, LOWEST, margins)
+        return np.where(np.fromiter((len(w) < 3 or w in self.harmless for w in words), bool, len(words)), LOWEST, margins)
 
     def margins(self, texts: pa.Array, known: dict[str, float]) -> np.ndarray:
-        """The margin of each short text's worst word and each longer one's second-worst; very low without words.
-
-        ``known`` keeps the margins of recent words.
-        """
+        """The margin of each text's worst word; very low without words.  ``known`` keeps the margins of recent words."""
         codes, offsets, distinct = units(texts)
         words = distinct.to_pylist()
         if len(known) > CACHED_WORDS:
@@ -164,14 +161,10 @@ class ToxicityModel:
         new = [word for word in words if word not in known]
         known.update(zip(new, self.words(new).tolist()))
         own = np.array([known[word] for word in words])
-        values = np.append(own[codes], LOWEST)
-        worst = np.maximum.reduceat(values, offsets[:-1]) if len(offsets) > 1 else np.zeros(0)
-        sizes = np.diff(offsets)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        at = np.flatnonzero(values[:-1] == worst[owner])
-        values[at[np.unique(owner[at], return_index=True)[1]]] = LOWEST
-        second = np.maximum.reduceat(values, offsets[:-1]) if len(sizes) else worst
-        return np.select([sizes == 0, sizes <= SHORT], [LOWEST, worst], second)
+        if len(offsets) < 2:
+            return np.zeros(0)
+        worst = np.maximum.reduceat(np.append(own[codes], LOWEST), offsets[:-1])
+        return np.where(np.diff(offsets) == 0, LOWEST, worst)
 
     def margin(self, text: Column) -> Column:
         model = self
@@ -234,27 +227,54 @@ def machine(toxic: list[str], harmless: list[str]) -> ToxicityModel:
     return ToxicityModel(landmarks, mapping @ solution, offset)
 
 
-def toxic_words(words: DataFrame, toxic_texts: int, harmless_texts: int) -> DataFrame:
-    """Pick the words (word, toxic, harmless) that belong to toxic texts, by how often each kind of text uses them.
-
-    Insults take endings, so a word also counts through its opening letters.
+def kinship(codes: np.ndarray, offsets: np.ndarray, distinct: pa.Array) -> np.ndarray:
+    """A number per text that copies share, and edited copies as likely as they share word pairs: the pairs' smallest hash."""
+    hashes = pd.util.hash_array(np.array(distinct.to_pylist(), object), categorize=False)[codes]
+    following = np.append(hashes[1:], np.uint64(0))
+    sizes = np.diff(offsets)
+    following[offsets[1:][sizes > 0] - 1] = 0
+    pairs = (hashes ^ (following >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15)
+    pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    lowest = np.zeros(len(sizes), np.uint64)
+    if len(pairs):
+        lowest[sizes > 0] = np.minimum.reduceat(pairs, offsets[:-1][sizes > 0])
+    return lowest.view(np.int64)
+
+
+def toxic_words(uses: DataFrame, words: DataFrame, toxic_texts: int, harmless_texts: int) -> DataFrame:
+    """Pick the words that belong to toxic texts, by how many texts of each kind have them.
+
+    ``uses`` has a row (word, kin, label) per word and text, ``words`` the totals
+    (word, toxic, harmless).  Insults take endings, so openings and whole words
+    are tested, by the log-likelihood ratio against one that both kinds of text
+    have equally often.  A word that is itself common in harmless texts is not
+    picked, whatever its opening.
     """
-    size = F.length("word")
-    openings = F.array_distinct(F.array(*[F.substring("word", 1, n) for n in OPENINGS], F.col("word")))
-    parts = words.where(size >= 3).select("word", "toxic", "harmless", F.explode(openings).alias("opening"))
-    telling = (parts.groupBy("opening").agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-               .where((F.length("opening") >= 4) & (F.col("toxic") >= max(4, TELLING_SHARE * toxic_texts))
-                      & (F.col("toxic") * harmless_texts >= TELLING_RATIO * toxic_texts * (F.col("harmless") + 1))))
-    return parts.join(telling.select("opening"), "opening").select("word").distinct()
+    openings = F.explode(F.array_distinct(F.array(*[F.substring("word", 1, n) for n in OPENINGS], F.col("word"))))
+    ratio = lambda harmless: F.col("toxic") * harmless_texts >= TELLING_RATIO * toxic_texts * F.col(harmless)
+    parts = words.where("length(word) >= 3").select("word", "toxic", "harmless", openings.alias("opening"))
+    # no opening is in fewer harmless texts than one of its words, so this leaves out none that could pass
+    possible = (parts.groupBy("opening").agg(F.sum("toxic").alias("toxic"), F.max("harmless").alias("harmless"))
+                .where((F.col("toxic") >= FEWEST) & ratio("harmless")).select("opening"))
+    forms = parts.join(possible, "opening").select("word", "opening")
+    counts = (uses.join(forms, "word").select("opening", "kin", "label").distinct().groupBy("opening")
+              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless")))
+    share = toxic_texts / max(toxic_texts + harmless_texts, 1)
+    total = F.col("toxic") + F.col("harmless")
+    surprise = lambda n, part: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (total * part))).otherwise(0.0)
+    telling = counts.where((F.col("toxic") >= FEWEST) & ratio("harmless")
+                           & (2 * (surprise("toxic", share) + surprise("harmless", 1 - share)) >= TELLING))
+    return parts.where(ratio("harmless")).join(telling.select("opening"), "opening").select("word").distinct()
 
 
 def fit(texts: DataFrame, labels: DataFrame, store, documents: int = DOCUMENTS) -> ToxicityModel:
     """Fit on texts (key, text) whose key has a label 0 or 1 in (key, label).
 
     At most ``documents`` texts per label are used, chosen by a hash of
-    ``key``.  Words are counted by the different words they follow, which copies
-    of one text do not raise.  The machine is fitted twice, the second time with
-    the harmless words that the first one took for toxic.  Without toxic or
+    ``key``.  A word counts once per text, and copies of a text count as one, as mostly do
+    edited ones.  The machine is fitted twice, the second time with
+    the harmless words that the first one took for toxic; those that several
+    harmless texts have never count as insults.  Without toxic or
     without harmless texts every score is 0.  ``store`` writes a table to shared
     storage and returns the copy.
     """
@@ -269,23 +289,26 @@ def fit(texts: DataFrame, labels: DataFrame, store, documents: int = DOCUMENTS)
             start = 0
             for part in wordcodes.slices(wordcodes.plain(batch.column(1))):
                 codes, offsets, distinct = units(part)
-                toxic = np.repeat(labelled[start:start + len(part)], np.diff(offsets)).astype(np.int64)
+                owner = np.repeat(np.arange(len(part)), np.diff(offsets))
+                uses = np.unique(np.column_stack([codes, kinship(codes, offsets, distinct)[owner], labelled[start + owner]])
+                                 .astype(np.int64), axis=0)
                 start += len(part)
-                pairs = np.unique(np.column_stack([codes, np.roll(codes, 1), toxic]), axis=0)
-                yield pa.record_batch({"word": distinct.take(pa.array(pairs[:, 0])).cast(pa.string()),
-                                       "before": distinct.take(pa.array(pairs[:, 1])).cast(pa.string()),
-                                       "label": pairs[:, 2]})
+                yield pa.record_batch({"word": distinct.take(pa.array(uses[:, 0])).cast(pa.string()),
+                                       "kin": uses[:, 1], "label": uses[:, 2]})
 
-    words = store(sample.mapInArrow(listed, "word string, before string, label long").distinct().groupBy("word")
+    uses = store(sample.mapInArrow(listed, "word string, kin long, label long").distinct())
+    words = store(uses.groupBy("word")
                   .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless")))
     number = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
-    picked = store(toxic_words(words, number.get(1, 0), number.get(0, 0)))
+    picked = store(toxic_words(uses, words, number.get(1, 0), number.get(0, 0)))
     toxic = [r.word for r in picked.orderBy(F.xxhash64("word")).limit(TOXIC_WORDS).collect()]
     others = words.where("harmless > 0 and length(word) > 0").join(picked, "word", "left_anti")
     harmless = [r.word for r in others.orderBy(F.xxhash64("word")).limit(WORDS).collect()]
     if not toxic or not harmless:
         return ToxicityModel(Landmarks.of(["-"]), np.zeros(1), LOWEST)
     model = machine(toxic, harmless)
-    mistaken = others.select("word", model.margin(F.col("word")).alias("margin"))
-    harmless += [r.word for r in mistaken.orderBy(F.desc("margin"), "word").limit(WORDS // 3).collect()]
-    return machine(toxic, harmless)
+    mistaken = (others.select("word", "toxic", "harmless", model.margin(F.col("word")).alias("margin"))
+                .orderBy(F.desc("margin"), "word").limit(WORDS // 3).collect())
+    # one harmless text may hold a misspelt insult, several hardly do
+    known = frozenset(r.word for r in mistaken if r.harmless > 1 and r.toxic * number[0] < TELLING_RATIO * number[1] * r.harmless)
+    return replace(machine(toxic, harmless + [r.word for r in mistaken]), harmless=known)

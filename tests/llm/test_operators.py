@@ -166,10 +166,19 @@ def test_letters_inserted_into_a_word_keep_it_close():
     assert len(offsets) == 4 and "aword" in words.to_pylist()
 
 
-def test_one_insult_is_enough_only_in_short_texts():
+def test_one_insult_is_enough_at_any_length():
     # made-up insults and harmless words
     model = toxicity.machine(["worthless", "pathetic"], ["morning", "garden", "window", "harbour"])
     calm = "morning garden window harbour " * 50
     texts = ["you worthless", calm, calm + "worthless", calm + "worthless pathetic", "worthless " + calm + "worthless", "", None]
     margins = model.margins(wordcodes.plain(pa.array(texts)), {})
-    assert (margins > 0).tolist() == [True, False, False, True, True, False, False]
+    assert (margins > 0).tolist() == [True, False, True, True, True, False, False]
+
+
+def test_rare_insults_are_learned(spark):
+    # made-up words: an insult in 20 of 3,000 toxic texts, a word of both kinds, and one that harmless texts have more often
+    uses = [("worthless", i, 1) for i in range(20)] + [("morning", i, i % 2) for i in range(60)]
+    uses += [("worth", i, int(i == 0)) for i in range(9)]
+    rows = spark.createDataFrame(uses, "word string, kin long, label long")
+    words = rows.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
+    assert [r.word for r in toxicity.toxic_words(rows, words, 3000, 3000).collect()] == ["worthless"]
