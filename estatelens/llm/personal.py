@@ -1,7 +1,7 @@
 """Personal data in texts, found and masked with Spark functions alone.
 
 Regular expressions propose spans, checksums and ranges confirm them, and
-words just before a span raise its score.  A span counts from a score of 0.5
+words close to a span raise its score.  A span counts from a score of 0.5
 on; strict kinds reach it on their own, loose ones need such a word.
 
 All patterns are possessive and start only where a match can start, so their
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
-CONTEXT = 40  # characters before a span that are searched for its words
+CONTEXT = 40  # characters before and after a span that are searched for its words
 RAISE = 0.3
 
 
@@ -76,14 +76,25 @@ BASE = ("email", "ip", "card", "phone")
 MASKED_FIRST = ("email", "iban", "phone", "card", "ip", "local_phone")
 
 
-def _score(kind: Kind, match: Column, before: Column) -> Column:
-    context = F.when(F.right(before, F.lit(CONTEXT)).rlike(f"(?i){kind.words}"), RAISE).otherwise(0.0)
-    return F.when(kind.valid(match), F.lit(kind.score) + context).otherwise(0.0)
+def _near(text: Column, kind: Kind) -> Column:
+    """For each match whether one of the kind's words stands within CONTEXT characters before or after it.
+
+    The words are looked for only where the pattern matches, in the text itself, so other matches may lie between.
+    """
+    words = kind.words.split("|")
+    before = "|".join(f"{w}.{{0,{CONTEXT - len(w)}}}" for w in words)
+    after = "|".join(f".{{0,{CONTEXT - len(w)}}}{w}" for w in words)
+    around = rf"(?={kind.pattern})(?:(?<=((?is:{before}))))?+{kind.pattern}(?:(?=((?is:{after}))))?+"
+    group = lambda number: F.regexp_extract_all(text, F.lit(around), F.lit(number))
+    return F.zip_with(group(1), group(2), lambda b, a: (b != "") | (a != ""))
 
 
 def _found(text: Column, kind: Kind) -> tuple[Column, Column]:
-    """The matches, and the texts before, between and after them."""
-    return F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
+    """The matches with their scores, and the texts before, between and after them."""
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    scored = F.zip_with(matches, _near(text, kind), lambda m, near: F.struct(m.alias("match"), F.when(
+        kind.valid(m), F.lit(kind.score) + F.when(near, RAISE).otherwise(0.0)).otherwise(0.0).alias("score")))
+    return scored, F.split(text, kind.pattern, -1)
 
 
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -98,7 +109,7 @@ def spans(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
     for kind in kinds:
         matches, between = _found(text, kind)
         sized = F.zip_with(matches, F.slice(between, F.lit(1), F.size(matches)), lambda m, b: F.struct(
-            F.length(b).alias("gap"), F.length(m).alias("size"), _score(kind, m, b).alias("score")))
+            F.length(b).alias("gap"), F.length(m["match"]).alias("size"), m["score"].alias("score")))
         start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
         placed = F.aggregate(sized, start, lambda done, x: F.struct(
             (done["at"] + x["gap"] + x["size"]).alias("at"),
@@ -114,7 +125,7 @@ def masked(text: Column, kind: Kind) -> Column:
     """The text with the spans of one kind replaced by the kind's name in brackets; null stays null."""
     matches, between = _found(text, kind)
     parts = F.zip_with(between, matches, lambda b, m: F.concat(b, F.when(m.isNull(), "").when(
-        _score(kind, m, b) >= THRESHOLD, f"[{kind.name}]").otherwise(m)))
+        m["score"] >= THRESHOLD, f"[{kind.name}]").otherwise(m["match"])))
     return F.when(kind.hint(text), F.array_join(parts, "")).otherwise(text)
 
 

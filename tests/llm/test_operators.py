@@ -96,6 +96,16 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1:] == [None, "ééééé [ip]"] and "[card], not 4111 1111 1111 1112; [iban]" in masked[0]
 
 
+def test_words_around_a_list_of_numbers_count_for_each(spark):
+    # numbers made up for the test
+    texts = ["call 0123 456 789 or 0123 456 780", "0123 456 789 is my mobile", "0123 456 789", "call " + "x" * 40 + " 0123 456 789"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    found = [[texts[i][s.start:s.end] for s in r.s] for i, r in enumerate(df.select(personal.spans(F.col("text")).alias("s")).collect())]
+    assert found == [["0123 456 789", "0123 456 780"], ["0123 456 789"], [], []]
+    assert [r.text for r in personal.masked_all(df, "text").collect()] == [
+        "call [local_phone] or [local_phone]", "[local_phone] is my mobile", *texts[2:]]
+
+
 def test_a_shared_passage_leaves_a_common_fingerprint(spark):
     rng = random.Random(1)
     words = lambda n: " ".join(str(rng.randrange(10 ** 6)) for _ in range(n))
