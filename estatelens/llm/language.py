@@ -4,13 +4,14 @@ A text is a vector of letter n-gram counts, weighted by how few training texts
 hold each n-gram and scaled to length 1.  The vectors of a language are
 clustered, since one language covers several kinds of text.  A text gets the
 language of the centroid with the highest cosine, and is rejected if it is
-farther from it than texts of that language ever are.
+clearly farther from it than labelled texts of about its length, which the
+centroids were not fitted on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,10 @@ FEATURES = 2048
 ROWS = 256  # texts in one dense block
 PER_LANGUAGE = 300  # texts that the centroids of a language are fitted on
 CENTROIDS = 4
-FLOOR = 0.2  # a text is rejected below this part of the lowest cosine seen in its language; short texts lie far out
+FLOOR = 0.8  # a text is rejected below this part of the lowest cosine seen near its centroid at its length
+LEVELS = 12  # lengths, by the power of two of the number of different n-grams
+FEW = 20  # with fewer texts of a length a centroid has no lowest cosine of its own
+BEGINNINGS = (8, 16, 32, 64, 128, 256, 512, 1024)  # characters; they stand for shorter texts
 UNDETERMINED = "und"
 
 
@@ -84,13 +88,24 @@ def clustered(vectors: np.ndarray, number: int, rounds: int = 8) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their languages, the n-gram weights, and the lowest cosine accepted per centroid."""
+    """Centroids with their languages, the n-gram weights, and the lowest cosine accepted per centroid and length."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
     floors: np.ndarray
 
+    def places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's nearest centroid, its cosine, and its length; without letters the centroid is one past the last."""
+        best, score, level = [np.zeros(0, int)], [np.zeros(0)], [np.zeros(0, int)]
+        for block in counts(texts):
+            cosines = weighted(block, self.idf) @ self.centroids.T
+            different = (block > 0).sum(axis=1)
+            best.append(np.where(different == 0, len(self.languages), cosines.argmax(axis=1)))
+            score.append(np.where(different == 0, 0, np.clip(cosines.max(axis=1), 0, 1)))
+            level.append(np.log2(np.maximum(different, 1)).astype(int))
+        return np.concatenate(best), np.concatenate(score), np.concatenate(level)
+
     def predict(self, text: Column) -> Column:
         """A struct (lang_pred, score, accepted) for each text.
 
@@ -103,25 +118,44 @@ class LanguageModel:
         def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             names = np.array([*model.languages, UNDETERMINED], dtype=object)
             for batch in batches:
-                best, score = [np.zeros(0, int)], [np.zeros(0)]
-                for texts in wordcodes.slices(wordcodes.plain(pa.array(batch, pa.large_string()))):
-                    for block in counts(texts):
-                        cosines = weighted(block, model.idf) @ model.centroids.T
-                        empty = ~block.any(axis=1)
-                        best.append(np.where(empty, len(model.languages), cosines.argmax(axis=1)))
-                        score.append(np.where(empty, 0, np.clip(cosines.max(axis=1), 0, 1)))
-                best, score = np.concatenate(best), np.concatenate(score)
-                floors = np.append(model.floors, 2)
-                yield pd.DataFrame({"lang_pred": names[best], "score": score, "accepted": score >= floors[best]})
+                parts = [model.places(texts) for texts in wordcodes.slices(wordcodes.plain(pa.array(batch, pa.large_string())))]
+                best, score, level = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, int),) * 3
+                floors = np.vstack([model.floors, np.full(LEVELS, 2)])
+                yield pd.DataFrame({"lang_pred": names[best], "score": score, "accepted": score >= floors[best, level]})
 
         return nearest(text)
 
 
+def lowest(model: LanguageModel, texts: DataFrame) -> np.ndarray:
+    """The lowest cosine to accept per centroid and length, from known texts (text) and their beginnings."""
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in wordcodes.slices(wordcodes.plain(batch.column(0))):
+                best, score, level = model.places(part)
+                yield pa.record_batch({"centroid": best, "level": level, "score": score})
+
+    cut = F.explode(F.array(*[F.substring("text", 1, n) for n in BEGINNINGS], F.col("text")))
+    seen = (texts.select(cut.alias("text")).mapInArrow(measured, "centroid long, level long, score double")
+            .groupBy("centroid", "level").agg(F.min("score").alias("score"), F.count("*").alias("n")).collect())
+    floors = np.zeros((len(model.languages), LEVELS))
+    for level in range(LEVELS):
+        own = [row for row in seen if row.level == level and row.centroid < len(floors)]
+        if sum(row.n for row in own) >= FEW:
+            floors[:, level] = FLOOR * min(row.score for row in own)
+        elif level:
+            floors[:, level] = floors[:, level - 1]
+        for row in own:
+            if row.n >= FEW:
+                floors[row.centroid, level] = FLOOR * row.score
+    return floors
+
+
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
     """Fit on rows (key, text, lang); rows without text or lang teach nothing.
 
     N-gram weights count every row.  Centroids are fitted on at most
-    ``per_language`` texts of each language, chosen by a hash of ``key``.
+    ``per_language`` texts of each language, chosen by a hash of ``key``; half as
+    many others show how far from them a text may lie.
     """
     rows = labelled.where("text is not null and lang is not null")
 
@@ -145,10 +179,11 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int =
         return pa.array(list(np.concatenate(blocks).astype(np.float32)) if blocks else [], pa.list_(pa.float32()))
 
     turn = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("key")), "key")
-    chosen = rows.select("key", "lang").withColumn("_turn", F.row_number().over(turn)).where(F.col("_turn") <= per_language)
-    sample = (rows.join(F.broadcast(chosen.select("key").distinct()), "key")
-              .select("key", "lang", vector("text").alias("vector")).toPandas().sort_values(["lang", "key"]))
-    languages, found, floors = [], [], []
+    chosen = (rows.select("key", "lang").withColumn("_turn", F.row_number().over(turn))
+              .where(F.col("_turn") <= per_language * 3 // 2).groupBy("key").agg((F.min("_turn") % 3 == 0).alias("_other")))
+    texts = rows.join(F.broadcast(chosen), "key")
+    sample = texts.where("not _other").select("key", "lang", vector("text").alias("vector")).toPandas().sort_values(["lang", "key"])
+    languages, found = [], []
     for lang, own in sample.groupby("lang", sort=True):
         vectors = np.stack(own["vector"].to_numpy())
         vectors = vectors[vectors.any(axis=1)]
@@ -156,5 +191,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int =
             means = clustered(vectors, centroids)
             languages += [lang] * len(means)
             found.append(means)
-            floors += [FLOOR * float((vectors @ means.T).max(axis=1).min())] * len(means)
-    return LanguageModel(languages, np.concatenate(found) if found else np.zeros((0, FEATURES)), idf, np.array(floors))
+    if not found:
+        return LanguageModel([UNDETERMINED], np.zeros((1, FEATURES)), idf, np.full((1, LEVELS), 2.0))
+    model = LanguageModel(languages, np.concatenate(found), idf, np.zeros((len(languages), LEVELS)))
+    return replace(model, floors=lowest(model, texts.where("_other").select("text")))

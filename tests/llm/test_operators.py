@@ -158,6 +158,15 @@ def test_models_on_held_out_rows(spark, sf001):
     assert right(queries.toxic_documents(spark, sf001).join(labels, "doc_id"), "toxic = predicted") > 0.9
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark, sf001):
+    prepare(spark)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select(F.col("doc_id").alias("key"), "text", "lang")
+    model = language.fit(docs.where("lang != 'de' and key % 3 > 0"))
+    found = docs.where("key % 3 = 0").select("lang", model.predict(F.col("text")).alias("found"))
+    kept = {r.lang: r.kept for r in found.groupBy("lang").agg(F.avg(F.col("found.accepted").cast("double")).alias("kept")).collect()}
+    assert kept.pop("de") < 0.05 and min(kept.values()) > 0.97
+
+
 def test_models_without_labels_or_texts(spark):
     prepare(spark)
     texts = spark.createDataFrame([(1, None), (2, ""), (3, "some words here")], "key long, text string")
