@@ -1,9 +1,10 @@
 """Document fingerprints by winnowing, with Spark functions alone.
 
-Every run of ``GRAM`` words is hashed.  From each window of ``WINDOW``
+Every run of ``GRAM`` characters is hashed.  From each window of ``WINDOW``
 consecutive hashes the smallest is chosen, the rightmost one on ties, and kept
-with its position.  So any passage of GRAM + WINDOW - 1 words that two texts
-share leaves at least one common entry in both fingerprints.
+with its position.  So any passage of GRAM + WINDOW - 1 characters that two
+texts share leaves at least one common entry in both fingerprints.  Windows may
+reach over either end of a text, so that short texts have several entries too.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 5
-WINDOW = 8  # a power of two: a hash's low bits make room for the place in its window
+GRAM = 16
+WINDOW = 64  # a power of two, as windows are doubled up to it
+PLACE = (1 << 28) - 1  # the low bits of an entry hold its place, counted down so that the rightmost is the smallest
 ROWS = 1000  # documents in a range
 RANGES = 2000
 
@@ -21,28 +23,30 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name`` (string) and ``name``_hashes (array of long) for the text column ``text``.
 
     The string lists the chosen hashes in hexadecimal, each with the position
-    of its first word.  Words are split at white space and compared in lower
-    case.  A text of fewer than GRAM words has one hash; a null or empty one none.
+    of its first character.  Texts are compared in lower case, with each run of
+    white space as one space.  A text of fewer than GRAM characters has one
+    hash; a null or empty one none.
     """
-    words, grams, chosen = f"_{name}_words", f"_{name}_grams", f"_{name}_chosen"
-    split = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), lambda w: w != "")
-    number = F.size(words)
-    # each step is a column of its own, so that no step is computed again inside the next one's loop
-    low = F.lit(~(WINDOW - 1)).cast("long")
-    hashed = F.when(number > 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(number - GRAM, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(F.col(words), i + j) for j in range(GRAM)]).bitwiseAND(low)))
-    smallest = lambda i: F.least(*[F.get(F.col(grams), i + j) + (WINDOW - 1 - j) for j in range(WINDOW)])
-    positions = F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(grams) - WINDOW, F.lit(0))),
-        lambda i: i + (WINDOW - 1) - smallest(i).bitwiseAND(F.lit(WINDOW - 1).cast("long")).cast("int")))
-    entry = lambda p: F.concat_ws(":", F.lower(F.hex(F.get(F.col(grams), p))), p)
-    none = F.array().cast("array<int>")
-    return (df.withColumn(words, split).withColumn(grams, hashed)
-            .withColumn(chosen, F.when(F.col(grams).isNotNull(), positions).otherwise(none))
-            .withColumn(name, F.array_join(F.transform(chosen, entry), " "))
-            .withColumn(f"{name}_hashes", F.transform(chosen, lambda p: F.get(F.col(grams), p)))
-            .drop(words, grams, chosen))
+    plain, lows = f"_{name}_plain", f"_{name}_lows"
+    tidy = F.btrim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+", " "))
+    size = F.length(plain)
+    grams = (F.when(size >= GRAM, F.regexp_extract_all(F.col(plain), F.lit(f"(?s)(?=(.{{{GRAM}}}))"), F.lit(1)))
+             .when(size > 0, F.array(plain)).otherwise(F.array().cast("array<string>")))
+    entries = F.transform(grams, lambda g, i: F.xxhash64(g).bitwiseAND(F.lit(~PLACE)).bitwiseOR(F.lit(PLACE).cast("long") - i))
+    # each step is a column of its own, so that no step is computed again inside the next one
+    df = df.withColumn(plain, tidy).withColumn(lows, entries)
+    before = F.array_repeat(F.lit(None).cast("long"), WINDOW - 1)
+    df = df.withColumn(lows, F.when(F.size(lows) > 0, F.concat(before, lows)).otherwise(F.col(lows)))
+    reach = 1
+    while reach < WINDOW:  # the smallest of twice as many entries; least() leaves out what lies beyond the ends
+        df = df.withColumn(lows, F.zip_with(lows, F.slice(lows, F.lit(reach + 1), F.size(lows)), lambda a, b: F.least(a, b)))
+        reach *= 2
+    place = lambda e: F.lit(PLACE) - e.bitwiseAND(F.lit(PLACE).cast("long"))
+    number = lambda e: F.shiftrightunsigned(e, 28)
+    return (df.withColumn(lows, F.array_distinct(lows))
+            .withColumn(name, F.array_join(F.transform(lows, lambda e: F.concat_ws(":", F.lower(F.hex(number(e))), place(e))), " "))
+            .withColumn(f"{name}_hashes", F.transform(lows, number))
+            .drop(plain, lows))
 
 
 def likeness(left: str, right: str) -> Column:

@@ -115,6 +115,16 @@ def test_a_shared_passage_leaves_a_common_fingerprint(spark):
     assert all(a & b for a in rows[:30] for b in rows[:30]) and rows[30:] == [set(), set()]
 
 
+def test_short_and_unspaced_texts_keep_part_of_their_fingerprint(spark):
+    # made-up texts, each with a copy whose last third is replaced
+    long = "".join(chr(0x4E00 + i * i % 5003) for i in range(900))
+    pairs = [("one small text of ten words that is edited later", "one small text of ten words that XY 12 ZW 345"),
+             (long, long[:600] + long[:300][::-1])]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(df, "a", "f"), "b", "g")
+    assert all(0.1 < r[0] < 1 for r in both.select(fingerprints.likeness("f_hashes", "g_hashes")).collect())
+
+
 def test_next_rows_wrap_around(spark):
     docs = spark.createDataFrame([(i * i, str(i)) for i in range(2500)], "id long, t string")
     rows = {r.id: r.next_t for r in fingerprints.with_next(docs, "id", ["t"]).collect()}
