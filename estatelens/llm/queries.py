@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import bpe, chat, fingerprints, language, neardup, packing, personal, quality, topk, toxicity
+from estatelens.llm import (bpe, chat, fingerprints, language, linededup, neardup, packing, personal, quality, topk,
+                            toxicity)
 from estatelens.llm.storage import stored
 from estatelens.sources.tables import table_path
 from estatelens.workspace import ship_package
@@ -153,6 +154,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("id") == F.col("component")).alias("kept"))
 
 
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long lines that five or more documents share: line counts and a digest of what stays."""
+    docs = read(spark, data_dir, "documents", F.col("doc_id").alias("id"), "text")
+    kept = linededup.without_shared_lines(docs, lambda df: stored(df, "line_dedup"))
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", sha256(F.col("text")).alias("kept_sha256"))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Every conversation formatted for training in windows of 2,048 tokens, and digests of what reads back from them."""
     prepare(conversations.sparkSession)
