@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.llm import (bpe, chat, fingerprints, language, linededup, neardup, packing, personal, quality, topk,
-                            toxicity)
+from estatelens.llm import (bpe, chat, divergence, fingerprints, language, linededup, neardup, packing, personal, quality,
+                            topk, toxicity)
 from estatelens.llm.storage import stored
 from estatelens.sources.tables import table_path
 from estatelens.workspace import ship_package
@@ -176,3 +176,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return whole.select("conv_id", "n_turns", sha256(joined("turns")).alias("turns_sha256"),
                         F.length(joined("learned")).cast("long").alias("loss_chars"),
                         sha256(joined("learned")).alias("loss_sha256"), "formatted_chars")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    docs = read(spark, data_dir, "documents", "lang", "source", "text")
+    return divergence.audit(docs, lambda df: stored(df, "source_divergence"))
