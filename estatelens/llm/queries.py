@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm import (bpe, chat, divergence, fingerprints, language, linededup, neardup, packing, personal, quality,
-                            topk, toxicity)
+                            repeats, topk, toxicity)
 from estatelens.llm.storage import stored
 from estatelens.sources.tables import table_path
 from estatelens.workspace import ship_package
@@ -182,3 +182,20 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source is from the others of its language, and the terms that set it apart."""
     docs = read(spark, data_dir, "documents", "lang", "source", "text")
     return divergence.audit(docs, lambda df: stored(df, "source_divergence"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Over documents (doc_id, text): how many runs of repeated words each has, the most repeated one, and digests.
+
+    The most repeated run is the longest for its period; ties go to the first
+    one, then to the shortest period.
+    """
+    prepare(docs.sparkSession)
+    found = docs.select("doc_id", repeats.collapse(F.col("text")).alias("found")).select("doc_id", "found.*")
+    better = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (found.withColumn("best", F.reduce("runs", none, lambda best, run: F.when(better(best, run), run).otherwise(best)))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    sha256(F.array_join(listed, "")).alias("runs_sha256"), sha256(F.col("text")).alias("collapsed_sha256")))
