@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts with a word-level vocabulary.
 
-The distinct words of a batch go into a trie.  A depth-first walk computes, for
+The distinct words of a batch form a trie.  A depth-first walk computes, for
 every prefix, the last token of its encoding; that state depends only on the
 states above it, so a prefix shared by many words is encoded once.  A word's
 tokens are then read back from its leaf.
@@ -99,46 +99,53 @@ class WordVocabulary:
             else:
                 newest, right = right + 1, inner_right
 
+    def spelled(self, word: str) -> str:
+        """The word in the byte alphabet, with its end marked."""
+        if word.isascii() and word.isprintable():
+            return word + END
+        return "".join(map(self.alphabet.__getitem__, word.encode())) + END
+
     def encode_words(self, words: list[str]) -> None:
-        """Encode distinct words in one trie and keep the results."""
-        root: dict = {}
-        for word in words:
-            symbols = "".join(map(self.alphabet.__getitem__, word.encode()))
-            node = root
-            for symbol in symbols[:-1]:
-                node = node.setdefault(symbol, {})
-            node[symbols[-1] + END] = word
+        """Encode distinct words and keep the results.
+
+        Sorted words are the leaves of their trie in depth-first order, so the
+        walk goes back to the prefix that a word shares with the one before it
+        and on from there.
+        """
         endings, apart, sizes = self.endings, self.apart, self.sizes
         last = [0]  # of the prefix of each length on the current path
-        stack = [("", root)]
-        while stack:
-            path, below = stack.pop()
-            size = len(path)
-            if size:
-                length = 1
+        before = ""
+        for path, word in sorted((self.spelled(word), word) for word in words):
+            end = len(path)
+            size, most = 0, min(len(before), end) - 2  # a word's last symbol and its end are one step
+            while size < most and path[size] == before[size]:
+                size += 1
+            del last[size + 1:]
+            before = path
+            while size < end:
+                size += 1
+                if size == end - 1:
+                    size = end
+                start = size - 1
                 while True:
-                    token = endings[path[-length:]]
+                    token = endings[path[start:size]]
                     if token >= 0:
-                        if length == size:
+                        if not start:
                             break
-                        pair = last[size - length], token
+                        pair = last[start], token
                         fits = apart.get(pair)
                         if fits is None:
                             fits = apart[pair] = self.stays_apart(*pair)
                         if fits:
                             break
-                    length += 1
-                del last[size:]
+                    start -= 1
                 last.append(token)
-            if isinstance(below, dict):
-                stack.extend((path + symbol, node) for symbol, node in below.items())
-            else:
-                tokens = [token]
-                size -= sizes[token]
-                while size:
-                    tokens.append(last[size])
-                    size -= sizes[last[size]]
-                self.known[below] = tuple(reversed(tokens))
+            tokens = [token]
+            while start:
+                tokens.append(last[start])
+                start -= sizes[last[start]]
+            tokens.reverse()
+            self.known[word] = tuple(tokens)
 
     def split(self, chunk: str) -> list[str]:
         """The words of a piece of text without ASCII white space."""
@@ -156,13 +163,18 @@ class WordVocabulary:
             self.apart.clear()
         known = self.known
         parts = {}
+        words = []
         for chunk in chunks:
-            if chunk not in known:
+            if chunk in known:
+                continue
+            if chunk.isalpha() and chunk.isascii() and chunk.islower():
+                words.append(chunk)
+            else:
                 marked = self.marks.split(chunk) if self.marks and "<|" in chunk else [chunk]
                 parts[chunk] = [self.split(part) if i % 2 == 0 else self.special[part]
                                 for i, part in enumerate(marked)]
         words = list({w for part in parts.values() for own in part if isinstance(own, list)
-                      for w in own if w not in known})
+                      for w in own if w not in known}.union(words))
         for i in range(0, len(words), TRIE_WORDS):
             self.encode_words(words[i:i + TRIE_WORDS])
         for chunk, part in parts.items():
