@@ -220,6 +220,7 @@ def encode(text: Column, path: str) -> Column:
         for batch in batches:
             done = [words.encode(part) for part in wordcodes.slices(wordcodes.plain(batch))]
             yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+        wordcodes.release_memory()
 
     return ids(text)
 

@@ -16,10 +16,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm import wordcodes
+from estatelens.llm import sampling, wordcodes
 
 FEATURES = 2048
 ROWS = 256  # texts in one dense block
@@ -48,15 +48,19 @@ LETTERS = _letter_codes()
 def counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Dense blocks of hashed counts of letter pairs and triples, one row per text.
 
-    Everything but letters counts as a gap between words.
+    Everything but letters counts as a gap between words.  Each text has a gap
+    of its own at both ends, so no n-gram reaches into the next text.
     """
     for start in range(0, len(texts), ROWS):
         block = texts.slice(start, ROWS).to_pylist()
-        points = np.frombuffer("\n\n".join([*block, ""]).encode("utf-32-le", "replace"), np.uint32)
+        points = np.frombuffer(f"\n{'\n\n'.join(block)}\n".encode("utf-32-le", "replace"), np.uint32)
         letters = LETTERS[np.minimum(points, 65535)]
-        letters[points > 65535] = 0
+        beyond = points > 65535
+        if beyond.any():
+            distinct, codes = np.unique(points[beyond], return_inverse=True)
+            letters[beyond] = np.array([ord(chr(p).lower()[0]) if chr(p).isalpha() else 0 for p in distinct], np.uint32)[codes]
         sizes = np.fromiter(map(len, block), np.int64, len(block)) + 2
-        rows = np.repeat(np.arange(len(block), dtype=np.uint32) * FEATURES, sizes)[:len(letters)]
+        rows = np.repeat(np.arange(len(block), dtype=np.uint32) * FEATURES, sizes)
         pairs = letters[:-2] * np.uint32(0x9E3779B1) + letters[1:-1] * np.uint32(0x85EBCA77)
         triples = pairs + letters[2:] * np.uint32(0xC2B2AE3D)
         found = np.zeros(len(block) * FEATURES)
@@ -122,6 +126,7 @@ class LanguageModel:
                 best, score, level = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, int),) * 3
                 floors = np.vstack([model.floors, np.full(LEVELS, 2)])
                 yield pd.DataFrame({"lang_pred": names[best], "score": score, "accepted": score >= floors[best, level]})
+            wordcodes.release_memory()
 
         return nearest(text)
 
@@ -178,9 +183,8 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int =
         blocks = [weighted(block, idf) for block in counts(wordcodes.plain(texts))]
         return pa.array(list(np.concatenate(blocks).astype(np.float32)) if blocks else [], pa.list_(pa.float32()))
 
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("key")), "key")
-    chosen = (rows.select("key", "lang").withColumn("_turn", F.row_number().over(turn))
-              .where(F.col("_turn") <= per_language * 3 // 2).groupBy("key").agg((F.min("_turn") % 3 == 0).alias("_other")))
+    drawn = sampling.drawn(rows.select("key", "lang"), "lang", per_language * 3 // 2)
+    chosen = drawn.groupBy("key").agg((F.min("turn") % 3 == 0).alias("_other"))
     texts = rows.join(F.broadcast(chosen), "key")
     sample = texts.where("not _other").select("key", "lang", vector("text").alias("vector")).toPandas().sort_values(["lang", "key"])
     languages, found = [], []

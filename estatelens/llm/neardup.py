@@ -33,7 +33,6 @@ from estatelens.llm import wordcodes
 SHINGLE = 5
 CHUNKS, CHUNK, ERRORS = 10, 4, 1
 MINIMA = 128  # four bits each of so many minima, to rule out pairs that only share a passage
-FAR = 54  # minima; pairs at the likeness limit differ in 30, with a deviation of 4.8
 PARITIES = 1024  # bits, each telling whether an odd number of shingles falls on it
 TRIED = 6  # members of its keys that a document is compared with first
 PERCENT = 75
@@ -194,7 +193,7 @@ def near_duplicates(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     apart_by = reduce(Column.__add__, [F.bit_count(F.col(w).bitwiseXOR(F.col(f"{w}_2"))) for w in parities])
     # linked sets differ in at most this share of their sizes' sum, so the parities rule out no link
     near = ((F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * PERCENT)
-            & (apart_by * (100 + PERCENT) <= (F.col("size") + F.col("size_2")) * (100 - PERCENT)) & (distance <= FAR))
+            & (apart_by * (100 + PERCENT) <= (F.col("size") + F.col("size_2")) * (100 - PERCENT)))
     second = signed.select(*[F.col(c).alias(f"{c}_2") for c in signed.columns])
 
     texts = docs.select("id", "text")

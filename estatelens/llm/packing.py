@@ -127,6 +127,8 @@ def token_pieces(text: Column, path: str, end_token: int, capacity: int) -> Colu
                     None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(tokens)])
                 done.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], last)), pa.int32()), data))
             yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.binary()))
+        words.known.clear()
+        wordcodes.release_memory()
 
     return pieces(text)
 

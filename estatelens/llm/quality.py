@@ -110,6 +110,7 @@ class Forest:
             for batch in batches:
                 done = [model.margin(statistics(texts)) for texts in wordcodes.slices(wordcodes.plain(batch))]
                 yield pa.array(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *done]))))
+            wordcodes.release_memory()
 
         return score(text)
 

@@ -6,6 +6,7 @@ word and spread back over the documents with numpy.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,3 +55,14 @@ def summed(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between successive offsets; an empty run sums to 0."""
     ends = np.concatenate(([0], np.cumsum(values)))
     return ends[offsets[1:]] - ends[offsets[:-1]]
+
+
+def release_memory() -> None:
+    """Give freed memory back to the machine.
+
+    A Python worker outlives its task and would keep it, while later tasks run in other workers.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from estatelens.llm import (bpe, chat, fingerprints, language, neardup, packing, personal, quality, topk, toxicity,
-                            wordcodes)
+from estatelens.llm import (bpe, chat, fingerprints, language, neardup, packing, personal, quality, sampling,
+                            topk, toxicity, wordcodes)
 from estatelens.llm.queries import prepare, vocabulary_path
 from estatelens.llm.storage import stored
 
@@ -187,6 +187,26 @@ def test_models_without_labels_or_texts(spark):
     assert [r[0].lang_pred for r in texts.select(model.predict(F.col("text"))).collect()] == ["und", "und", "en"]
 
 
+def test_languages_do_not_depend_on_neighbouring_texts(spark):
+    prepare(spark)
+    # made-up texts; the last one has letters beyond the basic plane only
+    texts = [None, "", "some words here", "12 34 !?", "", "some words here", "\n", "𠀀𠀁𠀂 𠀀𠀁𠀂"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    model = language.fit(rows.withColumn("lang", F.when(F.col("key") == 7, "zh").otherwise("en")))
+    together, apart = ([(r.found.lang_pred, round(r.found.score, 9), r.found.accepted) for r in df.select("key", model.predict(F.col("text")).alias("found")).orderBy("key").collect()]
+                       for df in (rows.coalesce(1), rows.repartition(8, "key")))
+    assert together == apart
+    assert [r[0] for r in together] == ["und", "und", "en", "und", "und", "en", "und", "zh"]
+    assert [r[1] for r in together if r[0] == "und"] == [0] * 5
+
+
+def test_samples_have_their_size_however_large_a_group_is(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("key"), F.when(F.col("id") < 7, "few").otherwise("many").alias("label"))
+    found = {r.label: (r.n, r.last) for r in sampling.drawn(rows, "label", 50).groupBy("label")
+             .agg(F.count("*").alias("n"), F.max("turn").alias("last")).collect()}
+    assert found == {"few": (7, 7), "many": (50, 50)}
+
+
 def test_letters_inserted_into_a_word_keep_it_close():
     marks = toxicity.Landmarks.of(["worthless"])
     same, near, far = marks.likeness(["worthless", "worth1less", "morning"])[:, 0]
