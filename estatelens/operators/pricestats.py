@@ -127,6 +127,23 @@ def with_growth(stats: DataFrame, series: Sequence[str], year: str = "year") ->
     }).drop("_change")
 
 
+def with_calendar_growth(stats: DataFrame, series: Sequence[str], year: str = "year") -> DataFrame:
+    """Yearly change of the median and its mean over 2 and 5 calendar years per series.
+
+    Frames reach back by years, not by rows, so a change across a gap is null
+    and rolling means skip missing years.
+    """
+    order = Window.partitionBy(*series).orderBy(year)
+    before = F.max("median_price").over(order.rangeBetween(-1, -1))
+    step = stats.withColumn("_before", before).withColumn(
+        "_change", F.try_divide((F.col("median_price") - F.col("_before")) * 100, F.col("_before")))
+    return step.withColumns({
+        "median_pct_change_1_year": F.round("_change", 1),
+        "roll_median_pct_2_year": F.round(F.avg("_change").over(order.rangeBetween(-1, 0)), 1),
+        "roll_median_pct_5_year": F.round(F.avg("_change").over(order.rangeBetween(-4, 0)), 1),
+    }).drop("_before", "_change")
+
+
 def zero_fill(df: DataFrame) -> DataFrame:
     """Replace null in every numeric column with 0."""
     return df.na.fill(0)

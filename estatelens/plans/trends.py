@@ -93,6 +93,14 @@ def price_stats_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return ps.price_statistics(sales_with_postcode(spark, data_dir), list(DISTRICT_KEYS))
 
 
+def calendar_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median growth per district, zone and property type over calendar years; undated sales take no part."""
+    keys = list(DISTRICT_KEYS)
+    sales = sales_with_postcode(spark, data_dir).where(F.col("year").isNotNull())
+    medians = ps.group_statistics(ps.price_counts(sales, keys), keys).select(*keys, "num_transactions", "median_price")
+    return ps.with_calendar_growth(medians, keys[:-1])
+
+
 def zone_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics per London zone and property type: a coarse market view."""
     return ps.price_statistics(sales_with_postcode(spark, data_dir), list(ZONE_KEYS))
@@ -186,6 +194,22 @@ FROM q4"""
 PRICE_STATS_EXACT_SQL = price_stats_sql(DISTRICT_KEYS)
 ZONE_PRICE_TRENDS_SQL = price_stats_sql(ZONE_KEYS)
 
+CALENDAR_YEAR_GROWTH_SQL = f"""
+WITH g AS (SELECT postcode_district, zone, property_type, year, num_transactions, median_price
+           FROM ({PRICE_STATS_EXACT_SQL}) WHERE year > 0),
+c AS (SELECT g.*, (g.median_price - b.median_price) * 100.0 / nullif(b.median_price, 0) AS ch
+      FROM g LEFT JOIN g AS b ON g.postcode_district = b.postcode_district AND g.zone = b.zone
+        AND g.property_type = b.property_type AND g.year = b.year + 1),
+r AS (SELECT c.postcode_district, c.zone, c.property_type, c.year, c.num_transactions, c.median_price, c.ch,
+        avg(o.ch) FILTER (o.year >= c.year - 1) AS two, avg(o.ch) AS five
+      FROM c JOIN c AS o ON c.postcode_district = o.postcode_district AND c.zone = o.zone
+        AND c.property_type = o.property_type AND o.year BETWEEN c.year - 4 AND c.year
+      GROUP BY ALL)
+SELECT postcode_district, zone, property_type, year, num_transactions, median_price,
+  {_round_sql('ch', 1)} AS median_pct_change_1_year, {_round_sql('two', 1)} AS roll_median_pct_2_year,
+  {_round_sql('five', 1)} AS roll_median_pct_5_year
+FROM r"""
+
 
 def _trend_level_counts_sql() -> str:
     from estatelens.plans.sales import enriched_sales_sql

@@ -7,7 +7,14 @@ scan reads only the columns a job uses.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.workspace import ship_package
@@ -88,23 +95,66 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales table with its 16 declared columns."""
-    df = read_checked(spark, table_path(data_dir, "price_paid"), SALES_SCHEMA, SALES_REQUIRED)
+def read_sales(spark: SparkSession, data_dir: str, table: str = "price_paid") -> DataFrame:
+    """A raw sales table with its 16 declared columns."""
+    df = read_checked(spark, table_path(data_dir, table), SALES_SCHEMA, SALES_REQUIRED)
     missing = [n for n, _ in SALES_COLUMNS if n not in df.columns]
     if missing:
-        from pyspark.sql import functions as F
         df = df.select(*[F.col(n) if n in df.columns else F.lit(None).cast(t).alias(n) for n, t in SALES_COLUMNS])
     return df
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path`` by the column names in their first line.
+
+    Spark reads one line of each file, in small jobs side by side.
+    """
+    files = [unquote(name) for name in spark.read.text(path).inputFiles()]
+
+    def header(name: str) -> tuple[str, ...]:
+        line = spark.read.text(name).first()
+        return tuple(next(csv.reader([line.value.removeprefix("\ufeff")]), ())) if line else ()
+
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for name, columns in zip(files, pool.map(header, files)):
+            groups.setdefault(columns, []).append(name)
+    return groups
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str]) -> DataFrame:
+    """CSV files whose first line names the columns, which may be others or in another order in each file.
+
+    The result has the columns of ``schema``; one that a file lacks is null
+    there, but a file without a ``required`` one fails the read before any row
+    is processed.  Text is kept as it is, only empty text is null.
+    """
+    declared = {field.name: field for field in schema.fields}
+    parts = []
+    for columns, files in csv_headers(spark, path).items():
+        missing = [name for name in required if name not in columns]
+        if missing:
+            raise SchemaMismatch(f"missing column {', '.join(missing)} in {files[0]}")
+        stored = T.StructType([declared.get(name, T.StructField(name, S)) for name in columns])
+        rows = (spark.read.schema(stored).option("header", True).option("escape", '"').option("mode", "FAILFAST")
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(files))
+        parts.append(rows.select(*[
+            F.lit(None).cast(f.dataType).alias(f.name) if f.name not in columns
+            else F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == S else F.col(f.name) for f in schema.fields]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.union, parts)
+
+
 def read_sales_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Published sales files: comma-separated, all 16 columns in order, quotes doubled inside quoted text.
+    """Published sales files: comma-separated, quotes doubled inside quoted text.
 
-    A line whose price is no number fails the read.
+    With a header, columns are found by name; without one, all 16 stand in
+    their published order.  A line whose price is no number fails the read.
     """
-    return (spark.read.schema(SALES_SCHEMA).option("header", header).option("escape", '"')
-            .option("mode", "FAILFAST").csv(path))
+    if header:
+        return read_csv_by_name(spark, path, SALES_SCHEMA, SALES_REQUIRED)
+    return spark.read.schema(SALES_SCHEMA).option("escape", '"').option("mode", "FAILFAST").csv(path)
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,11 @@ def test_null_year_is_its_own_first_group(spark):
     got = _stats(spark, [("n", None, 100), ("n", 2020, 200)])
     assert got[("n", 0)].num_transactions == 1
     assert got[("n", 2020)].lag_median_price == 100
+
+
+def test_growth_over_calendar_years_skips_gaps(spark):
+    rows = [("s", 2010, 100), ("s", 2011, 110), ("s", 2014, 220), ("s", 2015, 110), ("t", 2012, 0), ("t", 2013, 5)]
+    stats = spark.createDataFrame(rows, "series string, year int, median_price long")
+    found = ps.with_calendar_growth(stats, ["series"]).orderBy("series", "year").collect()
+    assert [tuple(r)[3:] for r in found] == [
+        (None, None, None), (10.0, 10.0, 10.0), (None, None, 10.0), (-50.0, -50.0, -20.0), (None, None, None), (None, None, None)]
