@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.config import ANCHOR_YEAR, BRITISH_NATIONAL_GRID, ROLLUP_INDICATORS, UNKNOWN
+from estatelens.operators import overlap
 from estatelens.operators import spatial as sp
 from estatelens.plans import reports
 from estatelens.sources.tables import read_districts, read_small_areas
@@ -79,6 +80,26 @@ def district_deprivation_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     return rollup(small, districts, pairs_from_layers(small, districts))
 
 
+def district_population_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population and deprivation per district, with each small area shared out by how much of it lies in a district.
+
+    ``population_within`` counts only the areas that lie wholly inside, as the roll-up does.
+    """
+    small, districts = read_small_areas(spark, data_dir), read_districts(spark, data_dir)
+    shares = overlap.shares(small.withColumnRenamed("lsoa11cd", "inner"), districts.withColumnRenamed("DistID", "outer"))
+    weight = F.col("TotPop") * F.col("share")
+    found = (shares.join(small.select(F.col("lsoa11cd").alias("inner"), "TotPop", "IMDScore"), "inner")
+             .groupBy(F.col("outer").alias("DistID"))
+             .agg(F.count("*").alias("count_small_areas"), F.sum(weight).alias("population"), F.max("outer_area").alias("area"),
+                  F.try_divide(F.sum(F.col("IMDScore") * weight), F.sum(weight)).alias("overall_avg")))
+    within = (pairs_from_layers(small, districts).join(small.select("lsoa11cd", "TotPop"), "lsoa11cd")
+              .groupBy("DistID").agg(F.sum("TotPop").alias("population_within")))
+    density = F.try_divide("population", F.col("area") / 1e6)
+    return (found.join(districts.select("DistID", "PostDist"), "DistID").join(within, "DistID", "left")
+            .select("DistID", "PostDist", "count_small_areas", "population", density.alias("population_density"), "overall_avg",
+                    F.coalesce("population_within", F.lit(0)).alias("population_within")))
+
+
 def tag_small_areas(small: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every small area with each district containing it, or null district columns when none does."""
     tagged = small.join(pairs, "lsoa11cd", "left")
