@@ -58,16 +58,16 @@ def with_shared_area(pairs: DataFrame, a: str, b: str) -> DataFrame:
         for edge in ("low", "high"):
             first, last = side(piece, f"{edge}1"), side(piece, f"{edge}2")
             at = lambda x: first + (last - first) * (x - side(piece, "x1")) / (side(piece, "x2") - side(piece, "x1"))
-            lines[f"{piece}_{edge}"] = F.struct(at(F.col("left")).alias("from"), at(F.col("right")).alias("to"))
+            lines |= {f"{piece}_{edge}_from": at(F.col("left")), f"{piece}_{edge}_to": at(F.col("right"))}
     pairs = pairs.withColumns({"left": left, "right": right}).withColumns(lines)
 
     def crossing(one: str, other: str) -> Column:
-        begin, end = F.col(f"{one}.from") - F.col(f"{other}.from"), F.col(f"{one}.to") - F.col(f"{other}.to")
+        begin, end = F.col(f"{one}_from") - F.col(f"{other}_from"), F.col(f"{one}_to") - F.col(f"{other}_to")
         return F.when(begin * end < 0, begin / (begin - end)).otherwise(0.0)
 
     lows, highs = (f"{a}_low", f"{b}_low"), (f"{a}_high", f"{b}_high")
     places = F.array(F.lit(0.0), F.lit(1.0), crossing(*lows), crossing(*highs), crossing(lows[0], highs[1]), crossing(lows[1], highs[0]))
-    height = lambda line, t: F.col(f"{line}.from") + (F.col(f"{line}.to") - F.col(f"{line}.from")) * t
+    height = lambda line, t: F.col(f"{line}_from") + (F.col(f"{line}_to") - F.col(f"{line}_from")) * t
     common = lambda t: F.greatest(F.lit(0.0), F.least(*[height(h, t) for h in highs]) - F.greatest(*[height(low, t) for low in lows]))
     strip = lambda i, j: (F.get("places", F.lit(j)) - F.get("places", F.lit(i))) * (F.get("heights", F.lit(i)) + F.get("heights", F.lit(j))) / 2
     area = sum((strip(i, j) for i, j in pairwise(range(6))), F.lit(0.0)) * (F.col("right") - F.col("left"))

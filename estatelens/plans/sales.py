@@ -39,6 +39,12 @@ def sales_with_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_sales(spark, data_dir).where(F.col("postcode").isNotNull()))
 
 
+def all_sales_with_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched sales of both deliveries, null postcodes dropped."""
+    sales = read_sales(spark, data_dir).unionByName(read_sales(spark, data_dir, "price_paid_recent"))
+    return enrich(sales.where(F.col("postcode").isNotNull()))
+
+
 def sales_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed sales table: all input columns plus ``sale_date`` and ``year``, stored by year.
 
