@@ -1,58 +1,62 @@
-"""Parallel reader of polygon shapefile sets (.shp geometry, .shx index, .dbf attributes).
-
-Registered as the ``shapefile`` data source.  Planning reads only file sizes:
-the index file has one fixed-size entry per record, so each set splits into
-record ranges of ``recordsPerPartition`` and every range is read by its own
-task.  The schema is the attribute table's header (C as string, N or F with
-decimals as double, N without as bigint) plus ``source``, ``record`` and WKB
-``geometry``.  Ring direction separates shells (clockwise) from holes.
+"""Polygon layers from shapefile sets (.shp geometry, .shx index, .dbf attributes).
+
+The files come as rows with their bytes, from a table or from any folder that
+Spark can read.  Each set is cut into records through its own index and
+attribute header, whose fields may differ in order, width and number.  The
+records are then dealt to all tasks, which turn shapes into WKB.
 """
 
 from __future__ import annotations
 
-import glob
-import os
 import struct
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelens.geometry import planar, wkb
+from estatelens.sources.tables import table_path
 from estatelens.workspace import ship_package
 
 HEADER_BYTES = 100
+FIELD_BYTES = 32
 SHAPE_POLYGON = 5
+RECORDS = 10_000  # in one batch
+DELETED = b"*"
 
 
-def shp_paths(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(glob.glob(os.path.join(path, "*.shp")))
-    return sorted(glob.glob(path))
+def shapefile_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files of all sets under ``path`` as rows (set_name, extension, content); a set's files share their path but for the extension."""
+    name = F.regexp_extract("path", r"^(.*)\.([^./]+)$", 1)
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            .select(name.alias("set_name"), F.regexp_extract("path", r"\.([^./]+)$", 1).alias("extension"), "content"))
 
 
-def dbf_fields(path: str):
-    """[(name, type, length, decimals)] from a dBase III header."""
-    with open(path, "rb") as f:
-        head = f.read(32)
-        header_len = struct.unpack_from("<H", head, 8)[0]
-        raw = f.read(header_len - 32)
+def table_fields(header: bytes) -> list[tuple[str, str, int, int]]:
+    """(name, kind, width, decimals) of each field, from the part of an attribute file that describes them."""
     fields = []
-    for i in range(0, len(raw) - 1, 32):
-        d = raw[i:i + 32]
-        if d[0] == 0x0D:
+    for start in range(0, len(header) - FIELD_BYTES + 1, FIELD_BYTES):
+        own = header[start:start + FIELD_BYTES]
+        if own[:1] == b"\r":
             break
-        name = d[:11].split(b"\x00")[0].decode("ascii")
-        fields.append((name, chr(d[11]), d[16], d[17]))
+        fields.append((own[:11].split(b"\0")[0].decode("ascii"), chr(own[11]), own[16], own[17]))
     return fields
 
 
-def spark_type(ftype: str, decimals: int):
-    if ftype in ("N", "F"):
-        return T.DoubleType() if decimals or ftype == "F" else T.LongType()
-    if ftype == "L":
-        return T.BooleanType()
-    return T.StringType()
+def typed(name: str, kinds: set[tuple[str, bool]]) -> Column:
+    """An attribute's text as the type that its field has in all sets; text that doesn't fit is null."""
+    letters = {kind for kind, _ in kinds}
+    if letters <= {"N", "F"}:
+        whole = letters == {"N"} and not any(decimals for _, decimals in kinds)
+        return F.col(name).try_cast("long" if whole else "double").alias(name)
+    if letters == {"D"}:
+        return F.try_to_date(name, "yyyyMMdd").alias(name)
+    if letters == {"L"}:
+        return F.when(F.col(name).isin("Y", "y", "T", "t"), True).when(F.col(name).isin("N", "n", "F", "f"), False).alias(name)
+    return F.col(name)
 
 
 def _signed_area(ring: np.ndarray) -> float:
@@ -77,89 +81,74 @@ def polygon_wkb(parts_idx, points: np.ndarray) -> bytes:
     return wkb.write(wkb.POLYGON if len(polys) == 1 else wkb.MULTIPOLYGON, polys)
 
 
-class RecordRange(InputPartition):
-    def __init__(self, shp: str, start: int, stop: int):
-        super().__init__((shp, start, stop))
-        self.shp, self.start, self.stop = shp, start, stop
-
-
-class ShapefileReader(DataSourceReader):
-    def __init__(self, options, schema):
-        self.paths = shp_paths(options["path"])
-        self.per_partition = int(options.get("recordsPerPartition", 10000))
-        self.fields = dbf_fields(self.paths[0][:-4] + ".dbf") if self.paths else []
-
-    def partitions(self):
-        out = []
-        for shp in self.paths:
-            n = (os.path.getsize(shp[:-4] + ".shx") - HEADER_BYTES) // 8
-            for s in range(0, n, self.per_partition):
-                out.append(RecordRange(shp, s, min(n, s + self.per_partition)))
-        return out
-
-    def _value(self, raw: bytes, ftype: str, decimals: int):
-        text = raw.decode("latin-1").strip()
-        if not text:
-            return None
-        if ftype in ("N", "F"):
-            return float(text) if decimals or ftype == "F" else int(float(text))
-        if ftype == "L":
-            return text.upper() in ("Y", "T")
-        return text
-
-    def read(self, partition: RecordRange):
-        base = partition.shp[:-4]
-        with open(base + ".shx", "rb") as f:
-            f.seek(HEADER_BYTES + 8 * partition.start)
-            index = f.read(8 * (partition.stop - partition.start))
-        with open(base + ".dbf", "rb") as f:
-            head = f.read(32)
-            header_len, rec_len = struct.unpack_from("<HH", head, 8)
-            f.seek(header_len + rec_len * partition.start)
-            table = f.read(rec_len * (partition.stop - partition.start))
-        source = os.path.basename(partition.shp)
-        with open(partition.shp, "rb") as shp:
-            for i in range(partition.stop - partition.start):
-                offset, length = struct.unpack_from(">ii", index, 8 * i)
-                shp.seek(offset * 2 + 8)
-                content = shp.read(length * 2)
-                geometry = None
-                if struct.unpack_from("<i", content, 0)[0] == SHAPE_POLYGON:
-                    nparts, npoints = struct.unpack_from("<ii", content, 36)
-                    parts = struct.unpack_from(f"<{nparts}i", content, 44)
-                    pts = np.frombuffer(content, dtype="<f8", count=2 * npoints, offset=44 + 4 * nparts)
-                    geometry = polygon_wkb(parts, pts.reshape(npoints, 2).astype(float))
-                row = table[rec_len * i:rec_len * (i + 1)]
-                values, pos = [], 1
-                for _, ftype, flen, dec in self.fields:
-                    values.append(self._value(row[pos:pos + flen], ftype, dec))
-                    pos += flen
-                yield (source, partition.start + i + 1, *values, geometry)
-
-
-class ShapefileDataSource(DataSource):
-    """``spark.read.format("shapefile").option("path", folder_or_glob).load()``."""
-
-    @classmethod
-    def name(cls):
-        return "shapefile"
-
-    def schema(self):
-        paths = shp_paths(self.options["path"])
-        if not paths:
-            raise FileNotFoundError(f"no .shp files at {self.options['path']}")
-        fields = [T.StructField("source", T.StringType()), T.StructField("record", T.IntegerType())]
-        fields += [T.StructField(n, spark_type(t, d)) for n, t, _, d in dbf_fields(paths[0][:-4] + ".dbf")]
-        fields.append(T.StructField("geometry", T.BinaryType()))
-        return T.StructType(fields)
-
-    def reader(self, schema):
-        return ShapefileReader(self.options, schema)
-
-
-def read_shapefiles(spark, path: str, records_per_partition: int = 10000):
-    """Polygon layers of every shapefile set at ``path`` as one DataFrame."""
-    ship_package(spark)
-    spark.dataSource.register(ShapefileDataSource)
-    return (spark.read.format("shapefile").option("path", path)
-            .option("recordsPerPartition", records_per_partition).load())
+def shape_wkb(content: bytes) -> bytes | None:
+    """The WKB of one shape; a null shape has none."""
+    if len(content) < 44 or struct.unpack_from("<i", content)[0] != SHAPE_POLYGON:
+        return None
+    rings, points = struct.unpack_from("<ii", content, 36)
+    starts = struct.unpack_from(f"<{rings}i", content, 44)
+    table = np.frombuffer(content, "<f8", 2 * points, 44 + 4 * rings).reshape(points, 2).astype(float)
+    return polygon_wkb(starts, table)
+
+
+def set_records(shp: bytes, shx: bytes, dbf: bytes, names: list[str]) -> Iterator[dict[str, pa.Array]]:
+    """The records of one set that aren't deleted: their number from 1, attributes as text, and shape."""
+    start, width = struct.unpack_from("<HH", dbf, 8)
+    places = np.frombuffer(shx, ">i4", offset=HEADER_BYTES).reshape(-1, 2).astype(np.int64) * 2
+    rows = np.frombuffer(dbf, f"S{width}", len(places), start)
+    layout, at = {}, 1
+    for name, _, size, _ in table_fields(dbf[FIELD_BYTES:start]):
+        layout[name] = at, size
+        at += size
+    kept = np.flatnonzero(rows.astype("S1") != DELETED)
+    for first in range(0, len(kept), RECORDS):
+        own = kept[first:first + RECORDS]
+        batch = {"record": pa.array(own + 1)}
+        for name in names:
+            begin, size = layout.get(name, (0, 0))
+            texts = [dbf[row + begin:row + begin + size].decode("ascii", "replace").strip(" \0") or None
+                     for row in (start + own * width).tolist()]
+            batch[name] = pa.array(texts, pa.string())
+        batch["shape"] = pa.array([shp[offset + 8:offset + 8 + size] for offset, size in places[own].tolist()], pa.binary())
+        yield batch
+
+
+def read_shapefiles(files: DataFrame) -> DataFrame:
+    """All records of the sets in ``files`` (set_name, extension, content), without deleted ones.
+
+    The columns are set_name, record, the attributes that any set has, and WKB
+    geometry.  Blank attributes, those a set lacks, and null shapes are null.
+    A set without one of its three files fails the read.
+    """
+    ship_package(files.sparkSession)
+    kind = F.lower("extension")
+    size = F.conv(F.hex(F.reverse(F.substring("content", 9, 2))), 16, 10).cast("int")  # of the header, low byte first
+    described = files.where(kind == "dbf").select(F.substring("content", F.lit(FIELD_BYTES + 1), size - FIELD_BYTES).alias("fields"))
+    kinds: dict[str, set[tuple[str, bool]]] = {}
+    for row in described.distinct().collect():  # one row per different header
+        for name, letter, _, decimals in table_fields(bytes(row.fields)):
+            kinds.setdefault(name, set()).add((letter, decimals > 0))
+    names = sorted(kinds)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, *contents in zip(*(column.to_pylist() for column in batch.columns)):
+                for records in set_records(*contents, names):
+                    yield pa.record_batch({"set_name": pa.array([name] * len(records["record"]), pa.string()), **records})
+
+    @F.pandas_udf("binary")
+    def geometry(shapes: pd.Series) -> pd.Series:
+        return shapes.map(shape_wkb)
+
+    part = lambda extension: F.any_value(F.when(kind == extension, F.col("content")), ignoreNulls=True)
+    whole = lambda extension: F.coalesce(extension, F.raise_error(F.concat(F.lit(f"no {extension} file in set "), "set_name")).cast("binary")).alias(extension)
+    sets = (files.groupBy("set_name").agg(*[part(e).alias(e) for e in ("shp", "shx", "dbf")])
+            .select("set_name", *[whole(e) for e in ("shp", "shx", "dbf")]))
+    schema = ", ".join(["set_name string", "record long", *[f"`{name}` string" for name in names], "shape binary"])
+    records = sets.mapInArrow(cut, schema).repartition("set_name", "record")
+    return records.select("set_name", "record", *[typed(name, kinds[name]) for name in names], geometry("shape").alias("geometry"))
+
+
+def shapefile_layer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district layer from its shapefile sets, stored file by file in the table ``shapefile_files``."""
+    return read_shapefiles(spark.read.parquet(table_path(data_dir, "shapefile_files")))
