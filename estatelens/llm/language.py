@@ -138,6 +138,7 @@ def lowest(model: LanguageModel, texts: DataFrame) -> np.ndarray:
             for part in wordcodes.slices(wordcodes.plain(batch.column(0))):
                 best, score, level = model.places(part)
                 yield pa.record_batch({"centroid": best, "level": level, "score": score})
+        wordcodes.release_memory()
 
     cut = F.explode(F.array(*[F.substring("text", 1, n) for n in BEGINNINGS], F.col("text")))
     seen = (texts.select(cut.alias("text")).mapInArrow(measured, "centroid long, level long, score double")
@@ -172,6 +173,7 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int =
                     held += (block > 0).sum(axis=0)
                     number += len(block)
         yield pa.record_batch({"feature": np.arange(FEATURES + 1), "n": np.append(held, number)})
+        wordcodes.release_memory()
 
     totals = (rows.select("text").mapInArrow(holders, "feature long, n long")
               .groupBy("feature").agg(F.sum("n").alias("n")).toPandas().set_index("feature")["n"])
@@ -179,9 +181,11 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int =
     idf = np.log((1 + held[-1]) / (1 + held[:-1])) + 0.1
 
     @F.arrow_udf("array<float>")
-    def vector(texts: pa.Array) -> pa.Array:
-        blocks = [weighted(block, idf) for block in counts(wordcodes.plain(texts))]
-        return pa.array(list(np.concatenate(blocks).astype(np.float32)) if blocks else [], pa.list_(pa.float32()))
+    def vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            blocks = [weighted(block, idf) for block in counts(wordcodes.plain(texts))]
+            yield pa.array(list(np.concatenate(blocks).astype(np.float32)) if blocks else [], pa.list_(pa.float32()))
+        wordcodes.release_memory()
 
     drawn = sampling.drawn(rows.select("key", "lang"), "lang", per_language * 3 // 2)
     chosen = drawn.groupBy("key").agg((F.min("turn") % 3 == 0).alias("_other"))

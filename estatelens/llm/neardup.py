@@ -33,6 +33,7 @@ from estatelens.llm import wordcodes
 SHINGLE = 5
 CHUNKS, CHUNK, ERRORS = 10, 4, 1
 MINIMA = 128  # four bits each of so many minima, to rule out pairs that only share a passage
+SKETCHED_BYTES = 2 << 20  # of text at once, as each word takes many times its size while signatures are made
 PARITIES = 1024  # bits, each telling whether an odd number of shingles falls on it
 TRIED = 6  # members of its keys that a document is compared with first
 PERCENT = 75
@@ -94,7 +95,7 @@ def sketch(text: Column) -> Column:
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for texts in wordcodes.slices(wordcodes.plain(pa.array(batch, pa.large_string()))):
+            for texts in wordcodes.slices(wordcodes.plain(pa.array(batch, pa.large_string())), SKETCHED_BYTES):
                 sets = list(shingle_sets(texts))
                 sizes = np.array(list(map(len, sets)))
                 filled = [s if len(s) else np.zeros(1, np.uint64) for s in sets]
@@ -111,6 +112,7 @@ def sketch(text: Column) -> Column:
                     "keys": list(_chunk_keys(minima))}))
             yield pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(
                 columns=["size", "digest", "check", "bits", "parities", "keys"])
+        wordcodes.release_memory()
 
     return sketched(text)
 
@@ -118,11 +120,13 @@ def sketch(text: Column) -> Column:
 def shingles(text: Column) -> Column:
     """The full shingle set of each text."""
     @F.arrow_udf("array<long>")
-    def listed(texts: pa.Array) -> pa.Array:
-        sets = [s.view(np.int64) for part in wordcodes.slices(wordcodes.plain(texts)) for s in shingle_sets(part)]
-        ends = np.cumsum([0, *map(len, sets)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))
+    def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sets = [s.view(np.int64) for part in wordcodes.slices(wordcodes.plain(texts)) for s in shingle_sets(part)]
+            ends = np.cumsum([0, *map(len, sets)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                           pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))
+        wordcodes.release_memory()
 
     return listed(text)
 

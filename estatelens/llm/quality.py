@@ -165,9 +165,11 @@ def fit(texts: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Forest
     chosen = labels.where("label is not null").distinct().orderBy(F.xxhash64("key"), "key").limit(max_rows)
 
     @F.arrow_udf("array<float>")
-    def measured(batch: pa.Array) -> pa.Array:
-        done = [statistics(part) for part in wordcodes.slices(wordcodes.plain(batch))]
-        return pa.array(list(np.concatenate(done)) if done else [], pa.list_(pa.float32()))
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            done = [statistics(part) for part in wordcodes.slices(wordcodes.plain(batch))]
+            yield pa.array(list(np.concatenate(done)) if done else [], pa.list_(pa.float32()))
+        wordcodes.release_memory()
 
     rows = (texts.join(F.broadcast(chosen), "key").select("key", "label", measured("text").alias("statistics"))
             .toPandas().sort_values(["key", "label"]))
