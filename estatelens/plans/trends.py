@@ -13,6 +13,7 @@ from estatelens.workspace import output_path
 
 LEVEL_KEYS = ("level", "postcode_area", "postcode_district", "postcode_sector", "zone",
               "property_type", "year")
+SECTOR_COLUMNS = LEVEL_KEYS[1:]
 DISTRICT_KEYS = ("postcode_district", "zone", "property_type", "year")
 ZONE_KEYS = ("zone", "property_type", "year")
 
@@ -43,10 +44,14 @@ def level_counts(enriched: DataFrame) -> DataFrame:
 
     Sales are counted per sector and price first; the coarser levels add up those counts.
     """
-    series = ["zone", "property_type", "year", "price"]
+    return summed_by_level(enriched.groupBy(*SECTOR_COLUMNS, "price").agg(F.count(F.lit(1)).alias("_rows")))
+
+
+def summed_by_level(sectors: DataFrame, *more: str) -> DataFrame:
+    """Add up ``_rows`` per sector group and price for all three levels, apart for each value of the columns ``more``."""
     area, district = ["postcode_area"], ["postcode_area", "postcode_district"]
-    cols = district + ["postcode_sector"] + series
-    sectors = enriched.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+    series = ["zone", "property_type", "year", "price", *more]
+    cols = [*SECTOR_COLUMNS, "price", *more]
     grouped = sectors.groupingSets([area + series, district + series, cols], *cols).agg(
         F.sum("_rows").alias("_rows"),
         F.grouping("postcode_district").alias("_gd"),
