@@ -46,55 +46,66 @@ def token_count(text: Column, path: str) -> Column:
 
 
 def windows(turns: DataFrame, path: str, budget: int, history: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Format turns (conv_id, turn, role, text) as windows of about ``budget`` tokens.
+    """Format turns (conv_id, turn, role, text) as windows of at most ``budget`` tokens.
 
     Returns (conv_id, window, formatted, repeated, loss): the number of leading
     turns that repeat earlier ones, and the character spans (start, end) under
     the loss.  Null texts and roles are empty.  Equal turn numbers are ordered by
-    role and text.  A turn longer than the budget stays whole.  Half the budget
-    is for new turns, the rest for the turn that crosses the border and history.
-    ``store`` writes a table to shared storage and returns the copy, so that
-    tokens are counted once.
+    role and text.  Without turns there are no windows.  Only a turn that doesn't
+    fit beside the system turn exceeds the budget; it stays whole, in a window of
+    its own.  A quarter of the room is left for history: up to ``history`` turns,
+    as many as fit.  ``store`` writes a table to shared storage and returns the
+    copy, so that tokens are counted once.
     """
     order = ["turn", "role", "text"]
     sized = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     sized = store(sized.withColumn("tokens", token_count(F.col("text"), path) + MARKS)
                   .withColumn("stretch", F.floor(F.coalesce("turn", F.lit(-1)) / STRETCH)))
     local = Window.partitionBy("conv_id", "stretch").orderBy(*order)
-    before = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (sized.groupBy("conv_id", "stretch").agg(F.count("*").alias("rows"), F.sum("tokens").alias("sum"))
+    numbered = sized.withColumn("place", F.row_number().over(local))
+    stretches = Window.partitionBy("conv_id").orderBy("stretch")
+    before = stretches.rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.max(F.when((F.col("place") == 1) & (F.col("role") == "system"), F.col("tokens"))).alias("opening")
+    starts = (numbered.groupBy("conv_id", "stretch").agg(F.count("*").alias("rows"), F.sum("tokens").alias("sum"), opening)
               .select("conv_id", "stretch", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows"),
-                      F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("sum")))
-    placed = (sized.withColumn("place", F.row_number().over(local))
-              .withColumn("end", F.sum("tokens").over(local.rowsBetween(Window.unboundedPreceding, 0)))
+                      F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("sum"),
+                      # the tokens of the system turn, which every window repeats; 0 without one
+                      F.coalesce(F.first("opening").over(stretches), F.lit(0)).alias("system")))
+    # prefix sums leave out the system turn; cells of equal length are laid over them
+    place = F.col("place") + F.col("rows")
+    is_system = (place == 1) & (F.col("system") > 0)
+    placed = (numbered.withColumn("end", F.sum("tokens").over(local.rowsBetween(Window.unboundedPreceding, 0)))
               .join(starts, ["conv_id", "stretch"])
-              .select("conv_id", "role", "text", "tokens", (F.col("place") + F.col("rows")).alias("place"),
-                      F.floor((F.col("end") + F.col("sum") - 1) / (budget // 2)).alias("window")))
-    last = placed.groupBy("conv_id", "window").agg(F.max("place").alias("last"), F.min("place").alias("first"))
-    following = F.lead("window").over(Window.partitionBy("conv_id").orderBy("window"))
-    spans = last.withColumn("next", following)
-    own = placed.join(spans, ["conv_id", "window"])
-    # short turns close to the border are history for the next window; the system turn goes to every later one
-    repeated = own.where(F.col("next").isNotNull() & (F.col("place") > F.col("last") - history)
-                         & (F.col("tokens") <= budget // (4 * history))
-                         & ~((F.col("place") == 1) & (F.col("role") == "system")))
-    system = placed.where((F.col("place") == 1) & (F.col("role") == "system")).drop("window").join(
-        last.where("first > 1").select("conv_id", "window"), "conv_id")
+              .select("conv_id", "role", "text", place.alias("place"), is_system.alias("is_system"),
+                      F.when(is_system, 0).otherwise(F.col("tokens")).alias("tokens"),
+                      (F.col("end") + F.col("sum") - F.col("system")).alias("end"),
+                      F.greatest(F.lit(budget) - F.col("system"), F.lit(1)).alias("room"))
+              .withColumn("cell_size", F.ceil(F.col("room") * 3 / 4))
+              .withColumn("cell", F.floor((F.col("end") - F.col("tokens")) / F.col("cell_size"))))
+    # what lies inside a cell fits; the turn that crosses its end joins if there is room, else has its own window
+    cell = F.sum("tokens").over(Window.partitionBy("conv_id", "cell"))
+    alone = (F.col("end") > (F.col("cell") + 1) * F.col("cell_size")) & (cell > F.col("room")) & (cell > F.col("tokens"))
+    placed = placed.withColumn("window", 2 * F.col("cell") + alone.cast("int"))
+    filled = placed.groupBy("conv_id", "window").agg(
+        F.min("place").alias("first"), (F.max("room") - F.sum("tokens")).alias("left"))
+    # the turns right before a window, the nearest first, as long as they fit
+    nearest = Window.partitionBy("conv_id", "window").orderBy(F.desc("place"))
+    repeated = (filled.where(f"first > 1 and left >= {MARKS}")
+                .select("conv_id", "window", "left", F.explode(F.sequence(F.greatest(F.col("first") - history, F.lit(1)), F.col("first") - 1)).alias("place"))
+                .join(placed.where(~F.col("is_system")).drop("window"), ["conv_id", "place"])
+                .withColumn("upto", F.sum("tokens").over(nearest)).where("upto <= left")) if history else placed.where("false")
+    system = placed.where("is_system").drop("window").join(filled.where("first > 1").select("conv_id", "window"), "conv_id")
     columns = ["conv_id", "window", "place", "role", "text"]
-    parts = (own.select(*columns, F.lit(True).alias("new"))
-             .unionByName(repeated.select("conv_id", F.col("next").alias("window"), *columns[2:], F.lit(False).alias("new")))
+    parts = (placed.select(*columns, F.lit(True).alias("new")).unionByName(repeated.select(*columns, F.lit(False).alias("new")))
              .unionByName(system.select(*columns, F.lit(False).alias("new"))))
     head = F.concat(F.lit(START), F.regexp_replace(escaped(F.col("role")), "\n", "\\\\\\\\\n"), F.lit("\n"))
-    body = escaped(F.col("text"))
-    listed = parts.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(F.struct(
-        "place", (F.col("new") & (F.col("role") == "assistant")).alias("learned"), F.length(head).alias("head"),
-        F.length(body).alias("body"), F.concat(head, body, F.lit(END)).alias("shown"), "new"))).alias("turns"))
-    loss = F.aggregate("turns", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")),
-                       lambda done, t: F.struct(
-                           (done["at"] + F.length(t["shown"])).alias("at"),
-                           F.when(t["learned"], F.array_append(done["spans"], F.struct(
-                               (done["at"] + t["head"]).alias("start"), (done["at"] + t["head"] + t["body"]).alias("end"))))
-                           .otherwise(done["spans"]).alias("spans")), lambda done: done["spans"])
+    shown = parts.select("conv_id", "window", "place", "new", (F.col("new") & (F.col("role") == "assistant")).alias("learned"),
+                         F.length(head).alias("head"), F.concat(head, escaped(F.col("text")), F.lit(END)).alias("shown"))
+    upto = F.sum(F.length("shown")).over(Window.partitionBy("conv_id", "window").orderBy("place")).cast("int")
+    listed = shown.withColumn("end", upto).groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(
+        F.struct("place", "learned", "head", "end", "shown", "new"))).alias("turns"))
+    loss = F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: F.struct(
+        (t["end"] - F.length(t["shown"]) + t["head"]).alias("start"), (t["end"] - len(END)).alias("end")))
     return listed.select("conv_id", "window", F.array_join(F.transform("turns", lambda t: t["shown"]), "").alias("formatted"),
                          F.size(F.filter("turns", lambda t: ~t["new"])).alias("repeated"), loss.alias("loss"))
 

@@ -142,6 +142,9 @@ def test_search_equals_brute_force(spark):
         scores = sorted((-int(table[q] @ table[i]), i) for i in range(300) if i != q)[:5]
         expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
     assert list(map(tuple, found)) == expected  # the vector of another width has no partner
+    # more query blocks than an executor may hold, and columns in another order
+    dealt = topk.search(rows.where("id % 50 = 0"), rows.select(F.lit("x").alias("ids"), "vector", "id"), 5, keep, small=0)
+    assert list(map(tuple, dealt.orderBy("query_id", "rank").collect())) == expected
 
 
 def test_chats_read_back(spark):
@@ -157,6 +160,27 @@ def test_chats_read_back(spark):
     assert [t for r in back for t in r.learned] == [t or "" for _, _, r, t in turns if r == "assistant"]
 
 
+def test_chat_windows_keep_the_budget(spark):
+    prepare(spark)
+    path, budget = vocabulary_path("byte_bpe_50k.json"), 2048
+    rng = random.Random(5)
+    # made-up turns by their number of words, which are a token each; the last conversation has a turn over the budget
+    sizes = {1: [540, 1510, 930], 2: [100, 540, 1510, 930], 3: [40] + [rng.choice([0, 5, 40, 300, 1200]) for _ in range(700)], 4: [50, 10, 3000, 10]}
+    turns = [(c, i, "system" if i == 0 and c != 1 else ("user", "assistant")[i % 2], " the" * n) for c, own in sizes.items() for i, n in enumerate(own)]
+    found = chat.windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), path, budget, 2, keep)
+    back = {c: [] for c in sizes}
+    for r in chat.read_back(found).orderBy("conv_id", "window").collect():
+        back[r.conv_id] += [(t.role, t.text) for t in r.turns]
+    assert back == {c: [(r, t) for own, _, r, t in turns if own == c] for c in sizes}
+    rows = found.collect()
+    used = {(r.conv_id, r.window): r.formatted.count(" the") + chat.MARKS * r.formatted.count(chat.END) for r in rows}
+    over = [key for key, n in used.items() if n > budget]
+    assert len(over) == 1 and over[0][0] == 4
+    assert sum(r.repeated == 3 for r in rows) > 10  # the system turn and two more
+    assert sum(r.conv_id == 3 for r in rows) < 2.5 * sum(sizes[3]) / budget
+    assert chat.windows(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), path, budget, 2, keep).count() == 0
+
+
 def test_models_on_held_out_rows(spark, sf001):
     from estatelens.llm import queries
 
