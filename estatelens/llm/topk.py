@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 BLOCK = 2048  # queries in a block
 SHARD = 4096  # vectors in a shard
 EXACT = 2.0 ** 53
+SMALL = 32 << 20  # bytes of query blocks that every executor may hold
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -60,16 +61,19 @@ def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries @ vectors.T
 
 
-def search(queries: DataFrame, vectors: DataFrame, k: int, store) -> DataFrame:
+def search(queries: DataFrame, vectors: DataFrame, k: int, store, small: int = SMALL) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
 
     Both have columns (id, vector), vectors of long.  A query never finds its
     own id; ties go to the smaller id; vectors of another width have no
     product.  Returns (query_id, rank, vec_id, score), without rows for a query
-    that has no candidates.  ``store`` writes a table to shared storage and
-    returns the copy; the query blocks are read once per shard.
+    that has no candidates; repeated rows are found as often as they occur.
+    ``store`` writes a table to shared storage and returns the copy.  Query
+    blocks of up to SMALL bytes go to every executor.  Larger ones are dealt,
+    with the shards, into lanes, as nearly all vectors have the same width.
     """
-    blocks = store(packed(queries, BLOCK)).withColumnsRenamed({"ids": "query_ids", "data": "query_data"})
+    blocks = store(packed(queries.select("id", "vector"), BLOCK)).withColumnsRenamed({"ids": "query_ids", "data": "query_data"})
+    shards = packed(vectors.select("id", "vector"), SHARD)
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,8 +96,13 @@ def search(queries: DataFrame, vectors: DataFrame, k: int, store) -> DataFrame:
                 row, column = row[place < k], column[place < k]
                 yield pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[column], "score": scores[row, column]})
 
-    lists = (packed(vectors, SHARD).join(blocks, "width")
-             .mapInPandas(best, "query_id long, vec_id long, score long"))
+    if (blocks.agg(F.sum(F.length("query_data"))).first()[0] or 0) <= small:
+        pairs = shards.join(F.broadcast(blocks), "width")
+    else:
+        lanes = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = (shards.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
+                 .join(blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["width", "lane"]))
+    lists = pairs.mapInPandas(best, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (lists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
