@@ -19,10 +19,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm import wordcodes
+from estatelens.llm import sampling, wordcodes
 
 ALPHABET = 64
 REACH = 3  # the next letter of a triple is at most this far on
@@ -54,7 +54,6 @@ def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     codes, offsets, distinct = wordcodes.coded(pc.ascii_split_whitespace(pc.utf8_lower(texts)))
     clean = pc.replace_substring_regex(distinct, r"[^\p{L}\p{N}]+", "")
     single = np.append(pc.equal(pc.utf8_length(clean), 1).to_numpy(zero_copy_only=False)[codes], False)
-    single[offsets[:-1]] &= True
     edges = np.flatnonzero(np.diff(np.concatenate(([0], single.astype(np.int8)))))
     runs = edges.reshape(-1, 2)
     extra = []
@@ -267,20 +266,20 @@ def toxic_words(uses: DataFrame, words: DataFrame, toxic_texts: int, harmless_te
     return parts.where(ratio("harmless")).join(telling.select("opening"), "opening").select("word").distinct()
 
 
-def fit(texts: DataFrame, labels: DataFrame, store, documents: int = DOCUMENTS) -> ToxicityModel:
+def fit(texts: DataFrame, labels: DataFrame, store, documents: int = DOCUMENTS, insults: int = TOXIC_WORDS,
+        harmless_words: int = WORDS) -> ToxicityModel:
     """Fit on texts (key, text) whose key has a label 0 or 1 in (key, label).
 
-    At most ``documents`` texts per label are used, chosen by a hash of
-    ``key``.  A word counts once per text, and copies of a text count as one, as mostly do
-    edited ones.  The machine is fitted twice, the second time with
-    the harmless words that the first one took for toxic; those that several
-    harmless texts have never count as insults.  Without toxic or
-    without harmless texts every score is 0.  ``store`` writes a table to shared
-    storage and returns the copy.
+    At most ``documents`` texts per label are used, chosen by a hash of ``key``,
+    and of their words at most ``insults`` toxic and ``harmless_words`` harmless
+    ones, and a third more of those that look like insults. A word counts once
+    per text, and copies of a text count as one, as mostly do edited ones. The
+    machine is fitted twice, the second time with the harmless words that the
+    first one took for toxic; those that several harmless texts have never count
+    as insults. Without toxic or without harmless texts every score is 0.
+    ``store`` writes a table to shared storage and returns the copy.
     """
-    turn = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = (labels.where("label is not null").distinct().withColumn("_turn", F.row_number().over(turn))
-              .where(F.col("_turn") <= documents).drop("_turn"))
+    chosen = sampling.drawn(labels.where("label is not null").select("key", "label").distinct(), "label", documents).drop("turn")
     sample = store(texts.join(F.broadcast(chosen), "key").select("label", "text"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,14 +300,14 @@ def fit(texts: DataFrame, labels: DataFrame, store, documents: int = DOCUMENTS)
                   .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless")))
     number = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     picked = store(toxic_words(uses, words, number.get(1, 0), number.get(0, 0)))
-    toxic = [r.word for r in picked.orderBy(F.xxhash64("word")).limit(TOXIC_WORDS).collect()]
+    toxic = [r.word for r in picked.orderBy(F.xxhash64("word")).limit(insults).collect()]
     others = words.where("harmless > 0 and length(word) > 0").join(picked, "word", "left_anti")
-    harmless = [r.word for r in others.orderBy(F.xxhash64("word")).limit(WORDS).collect()]
+    harmless = [r.word for r in others.orderBy(F.xxhash64("word")).limit(harmless_words).collect()]
     if not toxic or not harmless:
         return ToxicityModel(Landmarks.of(["-"]), np.zeros(1), LOWEST)
     model = machine(toxic, harmless)
     mistaken = (others.select("word", "toxic", "harmless", model.margin(F.col("word")).alias("margin"))
-                .orderBy(F.desc("margin"), "word").limit(WORDS // 3).collect())
+                .orderBy(F.desc("margin"), "word").limit(harmless_words // 3).collect())
     # one harmless text may hold a misspelt insult, several hardly do
     known = frozenset(r.word for r in mistaken if r.harmless > 1 and r.toxic * number[0] < TELLING_RATIO * number[1] * r.harmless)
     return replace(machine(toxic, harmless + [r.word for r in mistaken]), harmless=known)
