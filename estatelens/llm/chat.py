@@ -55,7 +55,7 @@ def windows(turns: DataFrame, path: str, budget: int, history: int, store: Calla
     fit beside the system turn exceeds the budget; it stays whole, in a window of
     its own.  A quarter of the room is left for history: up to ``history`` turns,
     as many as fit.  ``store`` writes a table to shared storage and returns the
-    copy, so that tokens are counted once.
+    copy, so that tokens are counted and turns are placed once.
     """
     order = ["turn", "role", "text"]
     sized = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
@@ -85,7 +85,8 @@ def windows(turns: DataFrame, path: str, budget: int, history: int, store: Calla
     # what lies inside a cell fits; the turn that crosses its end joins if there is room, else has its own window
     cell = F.sum("tokens").over(Window.partitionBy("conv_id", "cell"))
     alone = (F.col("end") > (F.col("cell") + 1) * F.col("cell_size")) & (cell > F.col("room")) & (cell > F.col("tokens"))
-    placed = placed.withColumn("window", 2 * F.col("cell") + alone.cast("int"))
+    placed = store(placed.withColumn("window", 2 * F.col("cell") + alone.cast("int"))
+                   .select("conv_id", "window", "place", "role", "text", "tokens", "room", "is_system"))
     filled = placed.groupBy("conv_id", "window").agg(
         F.min("place").alias("first"), (F.max("room") - F.sum("tokens")).alias("left"))
     # the turns right before a window, the nearest first, as long as they fit
