@@ -1,15 +1,16 @@
 """Price trends kept current file by file, with a log of every revised group.
 
-Sales are stored as counts per group and price.  A monthly file adds signed
-counts: what its lines put in, less what they replace.  Only groups with such a
-change are computed again, so a month costs its own lines and the groups that
-it touches, however many sales there are.
+Sales are stored as counts per sector group and price, which add up to those of
+districts and areas.  A monthly file adds signed counts: what its lines put in,
+less what they replace.  Only groups with such a change are computed again.
+Steps that sort or hash many rows are dealt out by number of rows, so a task
+needs no more memory when there are more sales.
 
 ``root`` holds plain tables, each partitioned by month; the sales before any
 file have the month ``START``:
 
 - ``records``: what a month leaves of each sale that it touches;
-- ``counts``: signed numbers of sales per group and price;
+- ``counts``: signed numbers of sales per sector group and price;
 - ``revisions``: the new statistics of the groups that changed;
 - ``applied``: the months that are done, written last.
 
@@ -19,6 +20,8 @@ again from the same lines and replaces its partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +35,12 @@ from estatelens.sources.tables import read_sales
 from estatelens.workspace import output_path
 
 START = "0000-00"
+ROWS_PER_TASK = 250_000
+UNBUFFERED = 200  # a shuffle to at most so many partitions keeps no rows in memory
 GROUP = "postcode_area string, postcode_district string, postcode_sector string, zone string, property_type string, year int"
 SCHEMAS = {
     "records": f"transaction_id string, counted boolean, price long, {GROUP}, month string",
-    "counts": f"level string, {GROUP}, price long, _rows long, month string",
+    "counts": f"{GROUP}, price long, _rows long, month string",
     "revisions": f"level string, {GROUP}, num_transactions long, avg_price double, median_price long, month string",
     "applied": "month string",
 }
@@ -50,6 +55,16 @@ def write(df: DataFrame, root: str, table: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/{table}")
 
 
+def write_start(df: DataFrame, root: str, table: str) -> None:
+    """Replace the partition of the sales before any file; with one partition there is nothing to sort by month."""
+    df.drop("month").write.mode("overwrite").parquet(f"{root}/{table}/month={START}")
+
+
+def tasks(spark: SparkSession, rows: int) -> int:
+    """How many tasks share ``rows`` rows."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
 def as_records(sales: DataFrame) -> DataFrame:
     """Sales with ``month`` and ``record_status`` as records; those deleted or without a postcode count in no group."""
     counted = F.col("postcode").isNotNull() & (F.col("record_status") != "D")
@@ -60,37 +75,49 @@ def as_records(sales: DataFrame) -> DataFrame:
 def start(sales: DataFrame, root: str) -> None:
     """Store the sales, one per transaction_id, as they are before any monthly file."""
     spark = sales.sparkSession
-    used = sales.select("transaction_id", "price", "postcode", "property_type", "date_transfer")
-    write(as_records(one_row_per_id(used).withColumns({"record_status": F.lit("A"), "month": F.lit(START)})), root, "records")
-    groups = (read(spark, root, "records").where("counted").groupBy(*trends.SECTOR_COLUMNS, "price", "month")
-              .agg(F.count("*").alias("_rows")))
-    write(trends.summed_by_level(groups, "month"), root, "counts")
+    number = tasks(spark, sales.count())
+    used = sales.select("transaction_id", "price", "postcode", "property_type", "date_transfer").repartition(number, "transaction_id")
+    write_start(as_records(one_row_per_id(used).withColumns({"record_status": F.lit("A"), "month": F.lit(START)})), root, "records")
+    groups = read(spark, root, "records").where("counted").repartition(number, "postcode_sector", "property_type", "year", "price")
+    write_start(groups.groupBy(*trends.SECTOR_COLUMNS, "price").agg(F.count("*").alias("_rows")), root, "counts")
     spark.createDataFrame([(START,)], SCHEMAS["applied"]).write.mode("overwrite").parquet(f"{root}/applied")
 
 
 def signed_counts(records: DataFrame) -> DataFrame:
-    """What each month after the start changes, per group and price, from all records of the sales that it touches."""
+    """What each month after the start changes, per sector group and price, from all records of the sales that it touches."""
     fields = [*trends.SECTOR_COLUMNS, "price"]
     before = F.lag(F.struct("counted", *fields)).over(Window.partitionBy("transaction_id").orderBy("month"))
     entry = lambda source, sign: F.struct(*[source(c).alias(c) for c in ["counted", *fields]], F.lit(sign).alias("_rows"))
     both = records.withColumn("_before", before).select("month", F.explode(F.array(
         entry(F.col, 1), entry(lambda c: F.col(f"_before.{c}"), -1))).alias("_entry"))
-    groups = (both.where(f"month > '{START}' and _entry.counted").select("month", "_entry.*")
-              .groupBy(*fields, "month").agg(F.sum("_rows").alias("_rows")))
-    return trends.summed_by_level(groups, "month").where("_rows != 0")
-
-
-def revised(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Statistics after each month of ``changes`` for the groups that the month changes; an emptied group has 0 sales."""
-    keys = list(trends.LEVEL_KEYS)
-    touched = changes.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("month").alias("_month")).distinct()
-    same = F.col("month") <= F.col("_month")
-    for k in keys:  # the finer parts of a postcode are null at the coarser levels
-        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-    after = (counts.join(touched, same).groupBy(F.col("_month").alias("month"), *keys, "price")
-             .agg(F.sum("_rows").alias("_rows")))
-    found = ps.group_statistics(after, ["month", *keys])
-    return found.select(*keys, "num_transactions", F.round("avg_price", 1).alias("avg_price"),
+    return (both.where(f"month > '{START}' and _entry.counted").select("month", "_entry.*")
+            .groupBy(*fields, "month").agg(F.sum("_rows").alias("_rows")).where("_rows != 0"))
+
+
+def by_level(counts: DataFrame) -> DataFrame:
+    """Each count once for its area, its district and its sector, with the keys of that group as ``_group``."""
+    parts = trends.SECTOR_COLUMNS[:3]
+    groups = [F.struct(F.lit(level).alias("level"),
+                       *[(F.col(p) if i <= depth else F.lit(None).cast("string")).alias(p) for i, p in enumerate(parts)],
+                       *trends.SECTOR_COLUMNS[3:]) for depth, level in enumerate(("area", "district", "sector"))]
+    return counts.select(F.explode(F.array(*groups)).alias("_group"), "price", "_rows", "month")
+
+
+def revised(counts: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Statistics after each of ``months`` for the groups that the month changes; an emptied group has 0 sales."""
+    number = tasks(counts.sparkSession, 3 * (len(months) + 1) * counts.count())  # a count is used for each level and month
+    # stored counts take few bytes, so one task may read millions; they are dealt out before they are tripled
+    even = lambda rows: rows.repartition(min(number, UNBUFFERED), "postcode_sector", "property_type", "year", "price")
+    dealt = lambda rows: by_level(even(rows)).repartition(number, "_group")
+    # sales that move within a district or an area leave it as it is
+    changes = dealt(counts.where(F.col("month").isin(list(months)))).groupBy("_group", "price", "month").agg(
+        F.sum("_rows").alias("_rows")).where("_rows != 0")
+    touched = changes.groupBy("_group").agg(F.collect_set("month").alias("_months"))
+    after = (dealt(counts).join(touched, "_group")
+             .select("_group", "price", "_rows", F.explode(F.filter("_months", lambda m: m >= F.col("month"))).alias("month"))
+             .groupBy("month", "_group", "price").agg(F.sum("_rows").alias("_rows")))
+    found = ps.group_statistics(after, ["month", "_group"])
+    return found.select("_group.*", "num_transactions", F.round("avg_price", 1).alias("avg_price"),
                         F.when(F.col("num_transactions") > 0, F.col("median_price")).alias("median_price"), "month")
 
 
@@ -111,11 +138,12 @@ def apply_files(parsed: DataFrame, root: str) -> DataFrame:
         last = lines.groupBy("transaction_id", "month").agg(F.max(F.struct("line_no", *fields)).alias("_last"))
         write(as_records(last.select("transaction_id", "month", *[f"_last.{f}" for f in fields])), root, "records")
         records = read(spark, root, "records").where(F.col("month").isin(done + months))
-        ids = records.where(F.col("month").isin(months)).select("transaction_id").distinct()
-        changes = signed_counts(records.join(ids, "transaction_id", "left_semi"))
+        number = tasks(spark, records.count())
+        ids = records.where(F.col("month").isin(months)).select("transaction_id").repartition(number, "transaction_id").distinct()
+        changes = signed_counts(records.repartition(number, "transaction_id").join(ids, "transaction_id", "left_semi"))
         write(changes.where(F.col("month").isin(months)), root, "counts")
         counts = read(spark, root, "counts").where(F.col("month").isin(done + months))
-        write(revised(counts, counts.where(F.col("month").isin(months))), root, "revisions")
+        write(revised(counts, months), root, "revisions")
         spark.createDataFrame([(m,) for m in months], SCHEMAS["applied"]).coalesce(1).write.mode("append").parquet(f"{root}/applied")
     return read(spark, root, "revisions")
 

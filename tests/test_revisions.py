@@ -66,3 +66,15 @@ def test_no_sales_and_no_lines(spark, sf0001, tmp_path):
     revisions.start(read_sales(spark, sf0001).where("false"), root)
     parsed = plans.parsed_lines(spark, sf0001)
     assert revisions.apply_files(parsed.where("reason is not null"), root).count() == 0
+
+
+def test_more_counts_are_shared_by_more_tasks(spark, sf0001, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    log = sorted(map(repr, revisions.trend_revisions(spark, sf0001, root).collect()))
+    counts = revisions.read(spark, root, "counts")
+    months = sorted(r.month for r in counts.select("month").distinct().collect())[1:]
+    monkeypatch.setattr(revisions, "ROWS_PER_TASK", 500)
+    found = revisions.revised(counts, months)
+    assert found.rdd.getNumPartitions() >= 3 * counts.count() // 500
+    columns = ["month", *revisions.trends.LEVEL_KEYS, "num_transactions", "avg_price", "median_price"]
+    assert sorted(map(repr, found.select(columns).collect())) == log
