@@ -2,7 +2,7 @@
 
 The source is a folder that receives the lines of each monthly file as its
 own Parquet file (columns line_id, file_name, line_no, line).  A month may
-arrive as several files.
+arrive as several files; taken in one micro-batch, they are parsed side by side.
 
 The upsert stream stores each micro-batch's operations as version
 ``batch_id + 1`` inside ``foreachBatch`` and readers merge them on read.  A
@@ -20,14 +20,14 @@ from estatelens.sources import feed
 from estatelens.sources.tables import FEED_SCHEMA
 
 
-def read_feed_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly-file lines as a stream, one arriving file per micro-batch."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """Monthly-file lines as a stream, ``files_per_batch`` arriving files per micro-batch."""
+    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False).parquet(source))
 
 
 def start_feed_upsert(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream that records each arriving file's operations in ``state_dir``."""
     state = FeedState(spark, state_dir)
 
@@ -35,7 +35,7 @@ def start_feed_upsert(spark: SparkSession, source: str, state_dir: str, checkpoi
         # a month can arrive as several files; a batch that is replayed rewrites its own version
         state.write_version(batch_id + 1, feed.parse_lines(batch), state.commits().get(batch_id, set()))
 
-    writer = read_feed_stream(spark, source).writeStream.foreachBatch(upsert).option(
+    writer = read_feed_stream(spark, source, files_per_batch).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -51,7 +51,7 @@ def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def start_new_sales_counts(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream that records each arriving file's new sales in ``out_dir``.
 
     Only digests of the lines are stored.  A replayed batch overwrites its own folder.
@@ -59,7 +59,7 @@ def start_new_sales_counts(spark: SparkSession, source: str, out_dir: str, check
     def store(batch: DataFrame, batch_id: int) -> None:
         added_lines(feed.parse_lines(batch)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    writer = read_feed_stream(spark, source).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    writer = read_feed_stream(spark, source, files_per_batch).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
