@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from estatelens.llm import wordcodes
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 60_000
 RANK_BUCKETS = 64
 # The split pattern that byte-level vocabularies of this kind are made for.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -95,7 +95,7 @@ class ByteVocabulary:
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> ByteVocabulary:
-    """The vocabulary at ``path``, loaded once per Python worker."""
+    """The vocabulary at ``path``, kept until the function that uses it is done."""
     return ByteVocabulary(path)
 
 
@@ -127,7 +127,8 @@ def token_pieces(text: Column, path: str, end_token: int, capacity: int) -> Colu
                     None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(tokens)])
                 done.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], last)), pa.int32()), data))
             yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.binary()))
-        words.known.clear()
+        del words
+        vocabulary.cache_clear()  # quick to load again, but idle workers would each keep it
         wordcodes.release_memory()
 
     return pieces(text)

@@ -255,3 +255,10 @@ def test_rare_insults_are_learned(spark):
     rows = spark.createDataFrame(uses, "word string, kin long, label long")
     words = rows.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
     assert [r.word for r in toxicity.toxic_words(rows, words, 3000, 3000).collect()] == ["worthless"]
+
+
+def test_idle_workers_keep_no_packing_vocabulary(spark, odd):
+    path = vocabulary_path("byte_bpe_50k.json")
+    odd.select(packing.token_pieces(F.col("text"), path, 2, 100).alias("pieces")).collect()
+    held = spark.sparkContext.parallelize(range(16), 16).map(lambda _: packing.vocabulary.cache_info().currsize).collect()
+    assert not any(held)
