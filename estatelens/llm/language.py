@@ -128,7 +128,8 @@ class LanguageModel:
                 yield pd.DataFrame({"lang_pred": names[best], "score": score, "accepted": score >= floors[best, level]})
             wordcodes.release_memory()
 
-        return nearest(text)
+        # else a filter on the result would run the function a second time, in further Python workers
+        return nearest.asNondeterministic()(text)
 
 
 def lowest(model: LanguageModel, texts: DataFrame) -> np.ndarray:

@@ -187,8 +187,10 @@ def pack(pieces: DataFrame, key: list[str], capacity: int, length: str = "length
     firsts = sizes.select("_length", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"), "_n")
     # at most capacity * RANK_BUCKETS short rows
     totals = {r[0]: r[1] for r in firsts.groupBy("_length").agg(F.sum("_n")).collect()}
-    deals = spark.createDataFrame(best_fit(totals, capacity) or [(0,) * 6],
-                                  "_length long, _from long, _to long, _each long, _sequence long, _offset long")
+    columns = ["_length", "_from", "_to", "_each", "_sequence", "_offset"]
+    rows = np.array(best_fit(totals, capacity) or [(0,) * 6], np.int64)
+    # from an Arrow table, as a list of rows would start more Python workers on the executors
+    deals = spark.createDataFrame(pa.table(list(rows.T), columns))
     order = Window.partitionBy(length, "_bucket").orderBy(*key)
     ranked = (bucketed.withColumn("_row", F.row_number().over(order))
               .join(firsts.drop("_n"), (F.col(length) == F.col("_length")) & (bucketed["_bucket"] == firsts["_bucket"]))

@@ -58,6 +58,20 @@ def test_packing_keeps_every_token_and_leaves_no_gap(odd):
     assert packing.pack(pieces.where("false"), ["id", "piece"], 100).count() == 0
 
 
+def test_packing_table_needs_no_python_workers(spark):
+    pieces = spark.range(1, 200).selectExpr("id", "id as length")
+    rows = packing.pack(pieces, ["id"], 1024)
+    assert "ExistingRDD" not in rows._jdf.queryExecution().executedPlan().toString() and rows.count() == 199
+
+
+def test_a_filter_on_the_language_runs_the_model_once(spark):
+    model = language.LanguageModel(["en"], np.ones((1, language.FEATURES)), np.ones(language.FEATURES),
+                                   np.zeros((1, language.LEVELS)))
+    found = spark.createDataFrame([("some text",)], "text string").withColumn("found", model.predict(F.col("text")))
+    kept = found.where("found.accepted").select("text", "found.lang_pred")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_near_duplicates_equal_brute_force(spark):
     prepare(spark)
     rng = random.Random(3)
